@@ -39,7 +39,8 @@ def annotation_problems(labels: DataFrame, manifest: DataFrame) -> DataFrame:
         .when(F.col("tv_present") & ~valid_box("tv_bbox"), F.lit("bad_tv_bbox"))
         .when(F.col("fireplace_present") & ~valid_box("fireplace_bbox"), F.lit("bad_fireplace_bbox"))
     )
-    return joined.drop("_known").withColumn("problem", problem).withColumn("valid", F.col("problem").isNull())
+    checked = joined.withColumn("problem", problem).drop("_known")
+    return checked.withColumn("valid", F.col("problem").isNull())
 
 
 def _agree(col: Column) -> Column:
