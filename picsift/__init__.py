@@ -21,3 +21,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run on executors (HTML parsing, URL resolution, fetching)
+# are shipped by value, so executors need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
