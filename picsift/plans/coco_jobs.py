@@ -151,3 +151,4 @@ FROM (SELECT DISTINCT ON (ann_id) * FROM coco_annotations) a
 LEFT JOIN coco_categories c USING (category_id)
 LEFT JOIN coco_images i ON i.image_id = a.image_id
 """
+
