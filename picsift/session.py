@@ -82,3 +82,15 @@ def build_session(app: str = "picsift", master: str | None = None, **conf: str)
     for key, value in defaults.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def state_dir(spark: SparkSession, name: str, key: str) -> str:
+    """Folder of a resumable job's state: one per job name and input (``key``, e.g. the tables folder).
+
+    Restarting the job on the same input resumes from this state; another
+    input never sees it.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
+    return output_dir(spark, f"{name}/{digest}")

@@ -73,7 +73,7 @@ def write_manifest_csv(manifest: DataFrame, path: str) -> None:
     manifest.select(*[f.name for f in MANIFEST.fields]).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -82,7 +82,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV manifest with the fixed schema; a missing path gives an empty frame."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], MANIFEST)
     return spark.read.schema(MANIFEST).options(**CSV_OPTIONS).csv(path)
 

@@ -6,11 +6,14 @@ import datetime
 import decimal
 
 import duckdb
+from pyspark.sql import Row
 
 from picsift.schemas import TABLES
 
 
 def normalise(value):
+    if isinstance(value, Row):
+        return tuple(sorted((k, normalise(v)) for k, v in value.asDict().items()))
     if isinstance(value, float):
         return round(value, 9)
     if isinstance(value, datetime.datetime):
@@ -18,7 +21,7 @@ def normalise(value):
             value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, dict):
-        return tuple(sorted(value.items()))
+        return tuple(sorted((k, normalise(v)) for k, v in value.items()))
     if isinstance(value, (bytes, bytearray)):
         return bytes(value)
     if isinstance(value, list):

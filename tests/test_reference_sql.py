@@ -13,13 +13,21 @@ import pytest
 
 from tests.helpers import duck, duck_rows, rows_of
 
-MODULES = ["fetch_jobs", "manifest_jobs", "coco_jobs", "search_jobs", "collections"]
+MODULES = [
+    "picsift.plans.fetch_jobs",
+    "picsift.plans.manifest_jobs",
+    "picsift.plans.coco_jobs",
+    "picsift.plans.search_jobs",
+    "picsift.plans.collections",
+    "picsift.plans.ingest",
+    "picsift.streaming.jobs",
+]
 
 
 def _pairs():
     out = []
     for mod_name in MODULES:
-        mod = importlib.import_module(f"picsift.plans.{mod_name}")
+        mod = importlib.import_module(mod_name)
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 fn = getattr(mod, attr[:-4].lower(), None)
