@@ -106,11 +106,11 @@ def host_error_windows_stream(
     A row counts when ``logged_at <= window end + allowance``.  The
     watermark trails the latest fetch time by the allowance plus a slack,
     so a row that passes that test is never dropped as late while the log
-    arrives in logging order.  Closed windows are appended once to the
-    result table.  With ``include_open_windows``, the windows still open
-    when the available input ends are read from the aggregation's state and
-    upserted as provisional rows; they are replaced when the stream later
-    closes them, so nothing is counted twice.
+    arrives in logging order.  Closed windows are emitted once and stored in
+    the result table.  With ``include_open_windows``, the windows still
+    open when the available input ends are read from the aggregation's
+    state and returned beside the closed ones (they are not stored); the
+    stream stores them once it closes them, so nothing is counted twice.
     """
     delay = f"{allowance_hours + watermark_slack_hours} hours"
     stream = read_log_stream(spark, log_path, max_files_per_trigger)
@@ -132,14 +132,14 @@ def host_error_windows_stream(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
     )
+    schema = "host string, window_start timestamp, n_attempts bigint, n_errors bigint, final boolean"
+    out = table.read()
+    if out is None:
+        out = spark.createDataFrame([], schema)
     if include_open_windows and path_exists(spark, checkpoint + "/state"):
         open_rows = _open_windows(spark, checkpoint)
         if open_rows is not None:
-            version = (table.current_version() or 0) + 1
-            table.upsert(open_rows, version)
-    out = table.read()
-    if out is None:
-        return spark.createDataFrame([], "host string, window_start timestamp, n_attempts bigint, n_errors bigint")
+            out = out.unionByName(open_rows.join(out.select(*WINDOW_KEYS), WINDOW_KEYS, "left_anti"))
     return out.select("host", "window_start", "n_attempts", "n_errors")
 
 

@@ -4,8 +4,9 @@ Parquet has no in-place update, so an upserted table is a series of
 versions ``<base>/v=<batch id>`` plus a pointer ``<base>/_current`` naming
 the live one.  A micro-batch writes the merged next version and then moves
 the pointer.  Replaying a batch (after a failure) is safe: a batch whose
-version is already current is skipped, and an unfinished version is simply
-written again.  Older versions are left for the operator to expire.
+version is already current is not applied again, and an unfinished version
+is simply written again.  Older versions are left for the operator to
+expire.
 """
 
 from __future__ import annotations
@@ -64,6 +65,9 @@ class VersionedTable:
         """Replace the rows of the keys in ``updates`` and insert the new keys."""
         current = self.current_version()
         if current is not None and current >= batch_id:
+            # A replayed batch that is already applied: still consume it, as
+            # the stream's stateful operators expect every partition read.
+            updates.write.format("noop").mode("overwrite").save()
             return
         live = self.read()
         merged = updates if live is None else live.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(
