@@ -79,20 +79,56 @@ def image_format(body: Column | str) -> Column:
     return image_format_from_hex(F.hex(_col(body)))
 
 
-def _state(p: Column, w: Column, h: Column, done: Column) -> Column:
+# Start-of-frame markers whose segment holds the frame size.
+SOF_MARKERS = ["C0", "C1", "C2", "C3"]
+
+
+def _hex_at(hx: Column, offset: int | Column) -> Column:
+    """Hex text of the byte at a 0-based offset ('' when cut off)."""
+    return F.substring(hx, _int(offset) * 2 + 1, F.lit(2))
+
+
+def _size_struct(width: Column, height: Column) -> Column:
+    valid = width.isNotNull() & height.isNotNull() & (width > 0) & (height > 0)
     return F.struct(
-        p.cast("int").alias("p"), w.cast("long").alias("w"), h.cast("long").alias("h"), done.alias("done")
+        F.when(valid, width).cast("int").alias("width"),
+        F.when(valid, height).cast("int").alias("height"),
     )
 
 
+def _jpeg_size(hx: Column) -> Column:
+    """Walk JPEG marker segments from byte 2 to the first start-of-frame segment.
+
+    The state is just the offset of the current marker: it stays put on a
+    start-of-frame marker, jumps over any other segment, and becomes -1 on
+    anything else.  Every step visits one marker and every marker begins
+    with an FF byte, so the number of "FF" pairs in the hex text bounds the
+    steps needed.  The finish step reads height and width at offsets 5 and 7.
+    """
+
+    def is_sof(p: Column) -> Column:
+        return (_hex_at(hx, p) == "FF") & _hex_at(hx, p + 1).isin(*SOF_MARKERS)
+
+    def step(p: Column, _i: Column) -> Column:
+        seg_len = _be(hx, p + 2, 2)
+        skip = (_hex_at(hx, p) == "FF") & (_hex_at(hx, p + 1) != "") & F.coalesce(seg_len >= 2, F.lit(False))
+        return F.when((p < 0) | is_sof(p), p).when(skip, (p + 2 + seg_len).cast("int")).otherwise(F.lit(-1))
+
+    def finish(p: Column) -> Column:
+        found = (p >= 0) & is_sof(p)
+        return _size_struct(F.when(found, _be(hx, p + 7, 2)), F.when(found, _be(hx, p + 5, 2)))
+
+    steps = F.array_repeat(F.lit(0), F.size(F.split(hx, "FF")) - 1)
+    return F.aggregate(steps, F.lit(2), step, finish)
+
+
 def image_size_from_hex(hx: Column) -> Column:
     """struct<width int, height int> from the hex text of a body's leading bytes.
 
-    One ``aggregate`` computes it: PNG, GIF and WebP sizes are read into the
-    initial state, and JPEG marker segments are walked one per step (marker
-    and length take 4 bytes, so ``len / 4 + 1`` steps cover any body; a
-    finished state passes through).  The finish step nulls both sides unless
-    both are positive.  Build it once per row and select its fields.
+    PNG, GIF and WebP sizes sit at fixed offsets; JPEG needs the marker walk
+    of :func:`_jpeg_size`, evaluated only for JPEG bodies.  Both sides are
+    null unless both are positive.  Build it once per row and select its
+    fields.
     """
     fmt = image_format_from_hex(hx)
     vp8x = _starts(hx, VP8X_MAGIC, 12)
@@ -106,32 +142,7 @@ def image_size_from_hex(hx: Column) -> Column:
         .when(fmt == "gif", _le(hx, 8, 2))
         .when((fmt == "webp") & vp8x, _le(hx, 27, 3) + 1)
     )
-    is_jpeg = F.coalesce(fmt == "jpeg", F.lit(False))
-    init = _state(F.lit(2), direct_w, direct_h, ~is_jpeg)
-    steps = F.sequence(F.lit(0), F.floor(F.length(hx) / 8).cast("int"))
-    no_size = F.lit(None).cast("long")
-
-    def step(acc: Column, _i: Column) -> Column:
-        p = acc["p"]
-        marker_ok = _have(hx, p, 2) & (_be(hx, p, 1) == 0xFF)
-        kind = _be(hx, p + 1, 1)
-        is_sof = marker_ok & kind.between(0xC0, 0xC3)
-        seg_len = _be(hx, p + 2, 2)
-        can_skip = marker_ok & ~kind.between(0xC0, 0xC3) & F.coalesce(seg_len >= 2, F.lit(False))
-        return F.when(acc["done"], acc).otherwise(
-            F.when(is_sof, _state(p, _be(hx, p + 7, 2), _be(hx, p + 5, 2), F.lit(True)))
-            .when(can_skip, _state(p + 2 + seg_len, no_size, no_size, F.lit(False)))
-            .otherwise(_state(p, no_size, no_size, F.lit(True)))
-        )
-
-    def finish(acc: Column) -> Column:
-        valid = acc["done"] & (acc["w"] > 0) & (acc["h"] > 0)
-        return F.struct(
-            F.when(valid, acc["w"]).cast("int").alias("width"),
-            F.when(valid, acc["h"]).cast("int").alias("height"),
-        )
-
-    return F.aggregate(steps, init, step, finish)
+    return F.when(fmt == "jpeg", _jpeg_size(hx)).otherwise(_size_struct(direct_w, direct_h))
 
 
 def image_size(body: Column | str) -> Column:
