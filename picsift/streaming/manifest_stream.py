@@ -29,8 +29,15 @@ from picsift.streaming.tables import VersionedTable, read_log_stream
 KEYS = ["source", "source_url"]
 
 
-def _accepted(stream: DataFrame) -> DataFrame:
-    return with_outcome(with_profile(stream)).where(F.col("accepted"))
+def _judged(stream: DataFrame) -> DataFrame:
+    """Rows with their verdict and a ``rejected`` flag that sorts accepted rows first.
+
+    Selection happens after an aggregate over (rejected, order...), never by
+    filtering on the verdict first: a filter placed directly over the
+    header-profile projection would be pushed below it and copy the profile
+    expression into the filter once per reference.
+    """
+    return with_outcome(with_profile(stream)).withColumn("rejected", ~F.col("accepted"))
 
 
 def _run(writer) -> None:
@@ -46,16 +53,22 @@ def first_success_stream(
     Repeated deliveries do not matter to a minimum.  State lives in
     ``base/checkpoint``; the result table in ``base/result``.
     """
-    accepted = _accepted(read_log_stream(spark, log_path, max_files_per_trigger))
-    packed = F.struct(*attempt_order(), F.col("attempt_id").alias("v0"), F.col("run_id").alias("v1"))
-    best = accepted.groupBy(*KEYS).agg(F.min(packed).alias("b")).select(
-        *KEYS, F.col("b.v0").alias("attempt_id"), F.col("b.v1").alias("run_id")
+    judged = _judged(read_log_stream(spark, log_path, max_files_per_trigger))
+    packed = F.struct(
+        F.col("rejected").alias("r"), *attempt_order(), F.col("attempt_id").alias("v0"), F.col("run_id").alias("v1")
+    )
+    best = judged.groupBy(*KEYS).agg(F.min(packed).alias("b")).select(
+        *KEYS, F.col("b.r").alias("rejected"), F.col("b.v0").alias("attempt_id"), F.col("b.v1").alias("run_id")
     )
     table = VersionedTable(spark, base + "/result", KEYS)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch.where(~F.col("rejected")).drop("rejected"), batch_id)
+
     _run(
         best.writeStream.outputMode("update")
         .option("checkpointLocation", base + "/checkpoint")
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
+        .foreachBatch(upsert)
     )
     out = table.read()
     if out is None:
@@ -76,14 +89,16 @@ def manifest_append_stream(
     schema = "source string, source_url string, attempt_id bigint, logged_at timestamp"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        order = [F.col("logged_at").alias("o0"), F.col("attempt_id").alias("o1")]
-        first = first_per_key(batch, KEYS, order, ["attempt_id", "logged_at"])
+        order = [F.col("rejected").alias("o0"), F.col("logged_at").alias("o1"), F.col("attempt_id").alias("o2")]
+        first = first_per_key(batch, KEYS, order, ["attempt_id", "logged_at", "rejected"])
+        first = first.where(~F.col("rejected")).drop("rejected")
         if path_exists(spark, manifest):
-            first = first.join(spark.read.schema(schema).parquet(manifest).select(*KEYS), KEYS, "left_anti")
+            done = spark.read.schema(schema).parquet(manifest).select(*KEYS)
+            first = first.join(done, KEYS, "left_anti")
         first.write.mode("append").parquet(manifest)
 
-    accepted = _accepted(read_log_stream(spark, log_path, max_files_per_trigger))
-    _run(accepted.writeStream.option("checkpointLocation", base + "/checkpoint").foreachBatch(append))
+    judged = _judged(read_log_stream(spark, log_path, max_files_per_trigger))
+    _run(judged.writeStream.option("checkpointLocation", base + "/checkpoint").foreachBatch(append))
     if not path_exists(spark, manifest):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(manifest)

@@ -70,9 +70,13 @@ class VersionedTable:
             updates.write.format("noop").mode("overwrite").save()
             return
         live = self.read()
-        merged = updates if live is None else live.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(
-            updates
-        )
+        # The micro-batch is computed once: staged, then merged from the copy.
+        staged = f"{self.base}/_staged/b={batch_id}"
+        updates.write.mode("overwrite").parquet(staged)
+        updates = self.spark.read.parquet(staged)
+        merged = updates if live is None else live.join(
+            updates.select(*self.keys), self.keys, "left_anti"
+        ).unionByName(updates)
         merged.write.mode("overwrite").parquet(f"{self.base}/v={batch_id}")
         self.spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode("overwrite").text(
             self.base + "/_current"
