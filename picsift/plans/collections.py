@@ -117,7 +117,7 @@ def keyless_collection(spark: SparkSession, root: str) -> DataFrame:
     Writes the manifest (overwriting), counts per source and in total, and
     every candidate's verdict with its reason.
     """
-    judged = with_outcomes(keyless_candidates(spark, root), read_table(spark, root, "fetch_log"))
+    judged = _stage(with_outcomes(keyless_candidates(spark, root), read_table(spark, root, "fetch_log")))
     base = output_dir(spark, "keyless_collection")
     judged.drop("order").write.mode("overwrite").parquet(base + "/verdicts")
     cols = ["prefix", "category", "search_term", "width", "height", "n_bytes"]
@@ -213,7 +213,7 @@ def listing_collection(spark: SparkSession, root: str) -> DataFrame:
     Side outputs: listings found per search, photos kept per listing, and the
     rejected photos with their reason.
     """
-    judged = with_outcomes(listing_candidates(spark, root), read_table(spark, root, "fetch_log"))
+    judged = _stage(with_outcomes(listing_candidates(spark, root), read_table(spark, root, "fetch_log")))
     cols = ["property_url", "fetched_at", "width", "height", "n_bytes"]
     first = first_accepted(judged, [F.col("order").alias("o")], cols)
     name = F.concat(F.lit("listing_"), url_hash("source_url"), F.lit("."), extension_from_raw_url("source_url"))
@@ -246,8 +246,8 @@ def coco_sample_collection(
     Side outputs: counts per source and in total, and the sampled images that
     failed or were rejected, with their reason.
     """
-    outcomes = sampled_outcomes(spark, root, seed, draw).withColumn(
-        "reason", F.coalesce("reason", F.lit("not_attempted"))
+    outcomes = _stage(
+        sampled_outcomes(spark, root, seed, draw).withColumn("reason", F.coalesce("reason", F.lit("not_attempted")))
     )
     kept = outcomes.where(F.col("reason") == "ok").orderBy("rank").limit(quota)
     name = F.concat(F.lit("coco_sample_"), url_hash("source_url"), F.lit("."), extension_from_path("source_url"))

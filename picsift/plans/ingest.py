@@ -102,27 +102,34 @@ def collect_runs(
     and a run that was written but not committed is written again in full
     (its partition is replaced), so no key is ever added twice.
     ``max_runs`` bounds the runs processed by this call (to stop early).
+
+    The log is read once per call: the first accepted attempt of every
+    (run, source, url) is written to ``base/by_run`` partitioned by run, and
+    each run then reads only its own partition.
     """
+    order = [F.col(c).alias(f"o{i}") for i, c in enumerate(RESTART_ORDER)]
+    judged = judged_attempts(fetch_log).where("accepted")
+    per_run = first_per_key(judged, ["run_id", "source", "source_url"], order, ["attempt_id"])
+    per_run.write.mode("overwrite").partitionBy("run_id").parquet(base + "/by_run")
+    index = spark.read.schema("source string, source_url string, attempt_id bigint, run_id bigint").parquet(
+        base + "/by_run"
+    )
     commits = _committed_runs(spark, base)
     last = commits.agg(F.max("run_id")).first()[0] if commits is not None else None
-    runs = fetch_log.select("run_id").distinct()
+    runs = index.select("run_id").distinct()
     if last is not None:
         runs = runs.where(F.col("run_id") > last)
     pending = sorted(r.run_id for r in runs.collect())
     if max_runs is not None:
         pending = pending[:max_runs]
-    judged = judged_attempts(fetch_log).where("accepted")
-    order = [F.col(c).alias(f"o{i}") for i, c in enumerate(RESTART_ORDER)]
+    known_prior = collected_keys(prior)
     for run_id in pending:
-        added = None
+        known = known_prior
         if _committed_runs(spark, base) is not None:
-            added = spark.read.parquet(base + "/manifest").where(F.col("run_id") < run_id)
-        known = collected_keys(prior)
-        if added is not None:
-            known = known.unionByName(added.select("source", "source_url")).distinct()
-        in_run = judged.where(F.col("run_id") == run_id).join(known, ["source", "source_url"], "left_anti")
-        first = first_per_key(in_run, ["source", "source_url"], order, ["attempt_id"])
-        first.select("source", "source_url", "attempt_id").write.mode("overwrite").parquet(
+            earlier = read_restart_manifest(spark, base).where(F.col("run_id") < run_id)
+            known = known.unionByName(earlier.select("source", "source_url"))
+        fresh = index.where(F.col("run_id") == run_id).join(known, ["source", "source_url"], "left_anti")
+        fresh.select("source", "source_url", "attempt_id").write.mode("overwrite").parquet(
             f"{base}/manifest/run_id={run_id}"
         )
         spark.createDataFrame([(run_id,)], "run_id bigint").write.mode("append").parquet(base + "/commits")
