@@ -96,6 +96,52 @@ def _size_struct(width: Column, height: Column) -> Column:
     )
 
 
+def _is_sof(hx: Column, p: Column) -> Column:
+    return (_hex_at(hx, p) == "FF") & _hex_at(hx, p + 1).isin(*SOF_MARKERS)
+
+
+def jpeg_hop(hx: Column, p: Column) -> Column:
+    """One step of the JPEG marker walk: the next marker offset, p itself when p
+    is a start-of-frame marker or -1 (failed), and -1 on anything else."""
+    seg_len = _be(hx, p + 2, 2)
+    skip = (_hex_at(hx, p) == "FF") & (_hex_at(hx, p + 1) != "") & F.coalesce(seg_len >= 2, F.lit(False))
+    return F.when((p < 0) | _is_sof(hx, p), p).when(skip, (p + 2 + seg_len).cast("int")).otherwise(F.lit(-1))
+
+
+def jpeg_walk_from(hx: Column, start: Column) -> Column:
+    """Offset of the start-of-frame marker reached from marker offset ``start`` (or -1).
+
+    A higher-order ``aggregate``; bounded by the number of "FF" pairs.
+    """
+    steps = F.array_repeat(F.lit(0), F.size(F.split(hx, "FF")) - 1)
+    return F.aggregate(steps, start.cast("int"), lambda p, _i: jpeg_hop(hx, p))
+
+
+def raw_width(hx: Column, fmt: Column, sof: Column) -> Column:
+    """Width as stored in the header (bigint, unchecked); ``sof`` is the JPEG frame offset."""
+    return (
+        F.when(fmt == "jpeg", F.when((sof >= 0) & _is_sof(hx, sof), _be(hx, sof + 7, 2)))
+        .when(fmt == "png", _be(hx, 16, 4))
+        .when(fmt == "gif", _le(hx, 6, 2))
+        .when((fmt == "webp") & _starts(hx, VP8X_MAGIC, 12), _le(hx, 24, 3) + 1)
+    )
+
+
+def raw_height(hx: Column, fmt: Column, sof: Column) -> Column:
+    """Height as stored in the header (bigint, unchecked); ``sof`` is the JPEG frame offset."""
+    return (
+        F.when(fmt == "jpeg", F.when((sof >= 0) & _is_sof(hx, sof), _be(hx, sof + 5, 2)))
+        .when(fmt == "png", _be(hx, 20, 4))
+        .when(fmt == "gif", _le(hx, 8, 2))
+        .when((fmt == "webp") & _starts(hx, VP8X_MAGIC, 12), _le(hx, 27, 3) + 1)
+    )
+
+
+def checked_side(side: Column, other: Column) -> Column:
+    """The side as int when both sides are positive, else null."""
+    return F.when((side > 0) & (other > 0), side).cast("int")
+
+
 def _jpeg_size(hx: Column) -> Column:
     """Walk JPEG marker segments from byte 2 to the first start-of-frame segment.
 

@@ -18,7 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from picsift.functions.image_header import image_format_from_hex, image_size_from_hex
+from picsift.functions.image_header import (
+    checked_side,
+    image_format_from_hex,
+    jpeg_hop,
+    jpeg_walk_from,
+    raw_height,
+    raw_width,
+)
+
+# JPEG marker hops taken with generated code before falling back to the
+# interpreted walk; two cover an APP0 segment followed by the frame header.
+JPEG_HOPS = 3
 from picsift.functions.verdicts import fetch_failure, fetched_ok, source_verdict_reason
 
 ATTEMPT_ORDER = ["run_id", "seq.source_idx", "seq.query_idx", "seq.page", "seq.pos", "attempt_id"]
@@ -37,15 +48,31 @@ def attempt_order(prefix: str = "") -> list[Column]:
 def with_profile(df: DataFrame, body: str = "body_head") -> DataFrame:
     """Add ``format``, ``width`` and ``height`` read from the body's header bytes.
 
-    The hex text and the size struct are separate projections, so each is
-    computed once per row and later verdicts refer to plain columns.
+    Each stage is its own projection: the hex text, the format, then one
+    column per JPEG marker hop.  Every stage is referenced several times by
+    the next, so Spark keeps them apart and computes each once per row, all
+    in generated code.  Only a JPEG header not resolved within
+    ``JPEG_HOPS`` hops continues in the interpreted ``aggregate`` walk.
+    Place filters on the results above an aggregate (as the jobs here do):
+    a filter pushed through these projections would copy them.
     """
-    staged = df.withColumn("_hx", F.hex(F.col(body))).withColumn("_size", image_size_from_hex(F.col("_hx")))
+    hx, fmt = F.col("_hx"), F.col("_fmt")
+    staged = df.withColumn("_hx", F.hex(F.col(body))).withColumn("_fmt", image_format_from_hex(hx))
+    staged = staged.withColumn("_p0", F.when(fmt == "jpeg", F.lit(2)))
+    for k in range(JPEG_HOPS):
+        staged = staged.withColumn(f"_p{k + 1}", jpeg_hop(hx, F.col(f"_p{k}")))
+    last = F.col(f"_p{JPEG_HOPS}")
+    done = (last < 0) | ((F.substring(hx, last * 2 + 1, 2) == "FF") & F.substring(hx, last * 2 + 3, 2).isin(
+        "C0", "C1", "C2", "C3"))
+    staged = staged.withColumn("_sof", F.when(done, last).otherwise(jpeg_walk_from(hx, last)))
+    sof = F.col("_sof")
+    staged = staged.withColumn("_w", raw_width(hx, fmt, sof)).withColumn("_h", raw_height(hx, fmt, sof))
+    w, h = F.col("_w"), F.col("_h")
     return staged.select(
         *[F.col(c) for c in df.columns],
-        image_format_from_hex(F.col("_hx")).alias("format"),
-        F.col("_size.width").alias("width"),
-        F.col("_size.height").alias("height"),
+        fmt.alias("format"),
+        checked_side(w, h).alias("width"),
+        checked_side(h, w).alias("height"),
     )
 
 

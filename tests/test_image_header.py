@@ -33,3 +33,12 @@ def test_profile(spark, head, fmt, width, height):
     assert row.f == fmt
     size = (None, None) if row.s is None else (row.s.width, row.s.height)
     assert size == (width, height)
+
+
+def test_staged_profile_matches_single_expression(spark):
+    from picsift.operators.attempts import with_profile
+
+    rows = [(i, head) for i, (head, _f, _w, _h) in enumerate(CASES)]
+    df = spark.createDataFrame(rows, "attempt_id int, body_head binary")
+    got = {r.attempt_id: (r.format, r.width, r.height) for r in with_profile(df).collect()}
+    assert got == {i: (f, w, h) for i, (_b, f, w, h) in enumerate(CASES)}
