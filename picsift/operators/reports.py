@@ -112,8 +112,13 @@ def approx_image_size_quantiles(attempts: DataFrame, accuracy: int = 10_000) ->
     return agg.select("source", "n", *[F.col("qs")[i].cast("bigint").alias(c) for i, c in enumerate(SIZE_QUANTILES)])
 
 
-def approx_distinct_urls_by_source(fetch_log: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct URLs per source (repeated rows do not matter)."""
+def approx_distinct_urls_by_source(fetch_log: DataFrame, rsd: float = 0.007) -> DataFrame:
+    """HyperLogLog++ estimate of distinct URLs per source (repeated rows do not matter).
+
+    The default precision (2^15 registers, standard error 0.57%) keeps the
+    estimate within 2% of the exact count with a wide margin; each task
+    ships one small sketch per source instead of its URLs.
+    """
     return fetch_log.groupBy("source").agg(
         F.approx_count_distinct("source_url", rsd).cast("double").alias("approx_urls")
     )

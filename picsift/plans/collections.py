@@ -32,7 +32,7 @@ from picsift.plans.fetch_jobs import ROOM_KEYWORDS
 from picsift.plans.search_jobs import _PHOTO_ENTRIES, _TAG_ENTRIES
 from picsift.plans.sql_fragments import ATTEMPT_ORDER, JUDGED_ATTEMPTS, RAW_EXT
 from picsift.plans.search_jobs import seed_candidates
-from picsift.session import output_dir, shared_dir
+from picsift.session import output_dir, stage_dir
 from picsift.sinks.sheets import write_annotation_sheet
 from picsift.sources import api, html
 from picsift.sources.files import CSV_OPTIONS
@@ -62,10 +62,11 @@ def first_accepted(judged_candidates: DataFrame, order: Sequence[Column], cols:
     return first_per_key(judged_candidates.where(F.col("reason") == "ok"), ["source", "source_url"], order, cols)
 
 
-def _stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _stage(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Compute ``df`` once: write it to the shared stage folder and read it back (lineage cut)."""
+    path = stage_dir(df.sparkSession, name, root)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _write_counts(manifest: DataFrame, path: str) -> None:
@@ -117,7 +118,8 @@ def keyless_collection(spark: SparkSession, root: str) -> DataFrame:
     Writes the manifest (overwriting), counts per source and in total, and
     every candidate's verdict with its reason.
     """
-    judged = _stage(with_outcomes(keyless_candidates(spark, root), read_table(spark, root, "fetch_log")))
+    judged = with_outcomes(keyless_candidates(spark, root), read_table(spark, root, "fetch_log"))
+    judged = _stage(judged, "keyless_collection", root)
     base = output_dir(spark, "keyless_collection")
     judged.drop("order").write.mode("overwrite").parquet(base + "/verdicts")
     cols = ["prefix", "category", "search_term", "width", "height", "n_bytes"]
@@ -172,10 +174,12 @@ def api_collection(spark: SparkSession, root: str) -> DataFrame:
         first.select(
             "source", "source_url", name.alias("filename"), "photo_id", "description", "tag_photo_id", "title",
             F.col("fetched_at").alias("downloaded_at"), "width", "height", "n_bytes", "search_id",
-        )
+        ),
+        "api_collection",
+        root,
     )
     if manifest.isEmpty():
-        return manifest.drop("search_id")
+        return spark.createDataFrame([], manifest.drop("search_id").schema)
     base = output_dir(spark, "api_collection")
     result = manifest.drop("search_id")
     _write_csv(result, base + "/manifest_csv")
@@ -213,7 +217,8 @@ def listing_collection(spark: SparkSession, root: str) -> DataFrame:
     Side outputs: listings found per search, photos kept per listing, and the
     rejected photos with their reason.
     """
-    judged = _stage(with_outcomes(listing_candidates(spark, root), read_table(spark, root, "fetch_log")))
+    judged = with_outcomes(listing_candidates(spark, root), read_table(spark, root, "fetch_log"))
+    judged = _stage(judged, "listing_collection", root)
     cols = ["property_url", "fetched_at", "width", "height", "n_bytes"]
     first = first_accepted(judged, [F.col("order").alias("o")], cols)
     name = F.concat(F.lit("listing_"), url_hash("source_url"), F.lit("."), extension_from_raw_url("source_url"))
@@ -246,9 +251,10 @@ def coco_sample_collection(
     Side outputs: counts per source and in total, and the sampled images that
     failed or were rejected, with their reason.
     """
-    outcomes = _stage(
-        sampled_outcomes(spark, root, seed, draw).withColumn("reason", F.coalesce("reason", F.lit("not_attempted")))
+    outcomes = sampled_outcomes(spark, root, seed, draw).withColumn(
+        "reason", F.coalesce("reason", F.lit("not_attempted"))
     )
+    outcomes = _stage(outcomes, "coco_sample_collection", root)
     kept = outcomes.where(F.col("reason") == "ok").orderBy("rank").limit(quota)
     name = F.concat(F.lit("coco_sample_"), url_hash("source_url"), F.lit("."), extension_from_path("source_url"))
     manifest = kept.select(

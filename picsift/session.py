@@ -94,3 +94,14 @@ def state_dir(spark: SparkSession, name: str, key: str) -> str:
 
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return output_dir(spark, f"{name}/{digest}")
+
+
+def stage_dir(spark: SparkSession, name: str, key: str) -> str:
+    """Folder for a job's intermediate table (overwritten by the next run of the same job and input).
+
+    It lies in the shared checkpoint folder, so every executor can read it.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/picsift-stage/{name}/{digest}"
