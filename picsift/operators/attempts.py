@@ -104,6 +104,30 @@ def judged_attempts(fetch_log: DataFrame) -> DataFrame:
     return with_outcome(distinct_attempts(with_profile(fetch_log)))
 
 
+def judged_rows(fetch_log: DataFrame) -> DataFrame:
+    """Every log row, repeated deliveries included, with profile and outcome columns.
+
+    For selections by minimum (first attempt, first accepted attempt), where
+    an identical copy of a row cannot change the result: they skip the
+    shuffle that deduplicating attempts costs.  Select from these rows with
+    :func:`first_accepted_per_key`, not with a filter on the verdict.
+    """
+    return with_outcome(with_profile(fetch_log))
+
+
+def first_accepted_per_key(
+    judged: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: Sequence[str]
+) -> DataFrame:
+    """Per key, ``cols`` of the accepted row first in ``order``; keys without one are dropped.
+
+    Rejected rows sort after accepted ones inside the minimum, and the
+    acceptance test runs on the aggregated rows.
+    """
+    ranked = [(~F.col("accepted")).alias("_rejected"), *order]
+    best = first_per_key(judged, keys, ranked, [*cols, "accepted"])
+    return best.where(F.col("accepted")).drop("accepted")
+
+
 def first_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: Sequence[str]
 ) -> DataFrame:

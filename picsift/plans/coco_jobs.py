@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picsift.operators import coco
-from picsift.operators.attempts import first_attempt_per_url, judged_attempts
+from picsift.operators.attempts import first_attempt_per_url, judged_rows
 from picsift.operators.selection import sample_exact as draw_sample
 from picsift.plans.sql_fragments import ATTEMPT_ORDER, JUDGED_ATTEMPTS
 from picsift.session import output_dir
@@ -61,9 +61,7 @@ def sampled_outcomes(
     sample = sample.withColumnRenamed("url", "source_url")
     log = read_table(spark, root, "fetch_log").where(F.col("source") == COCO_SOURCE)
     tried = log.join(sample.select("source_url"), "source_url", "left_semi")
-    first = first_attempt_per_url(
-        judged_attempts(tried), ["attempt_id", "reason", "width", "height", "n_bytes"]
-    )
+    first = first_attempt_per_url(judged_rows(tried), ["attempt_id", "reason", "width", "height", "n_bytes"])
     return sample.join(first.drop("source"), "source_url", "left")
 
 

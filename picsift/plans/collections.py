@@ -26,7 +26,7 @@ from picsift.functions.naming import extension_from_path, extension_from_raw_url
 from picsift.functions.urls import contains_any, upgrade_thumbnail_url
 from picsift.operators import manifest as mf
 from picsift.operators import storage as st
-from picsift.operators.attempts import first_attempt_per_url, first_per_key, judged_attempts
+from picsift.operators.attempts import first_attempt_per_url, first_per_key, judged_rows
 from picsift.plans.coco_jobs import _SAMPLED_OUTCOMES, sampled_outcomes
 from picsift.plans.fetch_jobs import ROOM_KEYWORDS
 from picsift.plans.search_jobs import _PHOTO_ENTRIES, _TAG_ENTRIES
@@ -44,11 +44,13 @@ OUTCOME_COLUMNS = ["attempt_id", "reason", "fetched_at", "width", "height", "n_b
 def recorded_outcomes(fetch_log: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per candidate (source, source_url), its first recorded attempt and verdict.
 
-    Only log rows whose key is a candidate's are judged.
+    Only log rows whose key is a candidate's are judged, and a minimum needs
+    no deduplication of repeated deliveries.  The semi-join leaves the rows
+    partitioned by (source, source_url), which the aggregate reuses.
     """
     keys = candidates.select("source", "source_url").distinct()
     tried = fetch_log.join(keys, ["source", "source_url"], "left_semi")
-    return first_attempt_per_url(judged_attempts(tried), OUTCOME_COLUMNS)
+    return first_attempt_per_url(judged_rows(tried), OUTCOME_COLUMNS)
 
 
 def with_outcomes(candidates: DataFrame, fetch_log: DataFrame) -> DataFrame:

@@ -12,7 +12,13 @@ from picsift.functions.urls import contains_any
 from picsift.functions.urls import upgrade_thumbnail_url as upgrade_url
 from picsift.operators import manifest as mf
 from picsift.operators import quality, reports, selection
-from picsift.operators.attempts import attempt_order, distinct_attempts, first_per_key, judged_attempts
+from picsift.operators.attempts import (
+    attempt_order,
+    distinct_attempts,
+    first_accepted_per_key,
+    judged_attempts,
+    judged_rows,
+)
 from picsift.plans.sql_fragments import (
     ATTEMPT_ORDER,
     BASIC_REASON,
@@ -124,8 +130,8 @@ WHERE NOT EXISTS (SELECT 1 FROM prior_manifest m WHERE m.source = a.source AND m
 
 
 def dedup_first_success(spark: SparkSession, root: str) -> DataFrame:
-    """Per image URL and source, its first accepted attempt."""
-    return selection.dedup_first_success(judged_attempts(_log(spark, root)))
+    """Per image URL and source, its first accepted attempt (one aggregate, no dedup shuffle)."""
+    return selection.dedup_first_success(judged_rows(_log(spark, root)))
 
 
 DEDUP_FIRST_SUCCESS_SQL = JUDGED_ATTEMPTS + """
@@ -319,7 +325,7 @@ FROM (SELECT DISTINCT ON (attempt_id) * FROM fetch_log) GROUP BY 1
 
 def union_manifests(spark: SparkSession, root: str) -> DataFrame:
     """The stored manifest followed by the newly accepted first successes."""
-    new = selection.dedup_first_success(judged_attempts(_log(spark, root)))
+    new = selection.dedup_first_success(judged_rows(_log(spark, root)))
     return selection.union_manifests(read_table(spark, root, "prior_manifest"), new)
 
 
@@ -332,7 +338,7 @@ SELECT 'new', source, source_url, attempt_id FROM first_success
 
 def yield_by_query(spark: SparkSession, root: str) -> DataFrame:
     """New images per search spec, zeros included."""
-    judged = judged_attempts(_log(spark, root)).withColumn("query_idx", F.col("seq.query_idx"))
+    judged = judged_rows(_log(spark, root)).withColumn("query_idx", F.col("seq.query_idx"))
     first = selection.dedup_first_success(judged, ("attempt_id", "run_id", "query_idx"))
     return selection.yield_by_query(read_table(spark, root, "search_specs"), first)
 
@@ -346,9 +352,8 @@ GROUP BY s.search_id, s.source, s.query
 
 def manifest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The stored manifest merged with new first successes, one row per (source, URL)."""
-    judged = judged_attempts(_log(spark, root))
     cols = ["attempt_id", "seq", "search_term"]
-    first = first_per_key(judged.where("accepted"), ["source", "source_url"], attempt_order(), cols)
+    first = first_accepted_per_key(judged_rows(_log(spark, root)), ["source", "source_url"], attempt_order(), cols)
     return selection.manifest_upsert(read_table(spark, root, "prior_manifest"), first)
 
 

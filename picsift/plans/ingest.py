@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from picsift.operators.attempts import distinct_attempts, first_per_key, judged_attempts
+from picsift.operators.attempts import distinct_attempts, first_accepted_per_key, judged_rows
 from picsift.operators.reports import utc_date
 from picsift.operators.selection import collected_keys
 from picsift.schemas import FETCH_LOG
@@ -108,8 +108,8 @@ def collect_runs(
     each run then reads only its own partition.
     """
     order = [F.col(c).alias(f"o{i}") for i, c in enumerate(RESTART_ORDER)]
-    judged = judged_attempts(fetch_log).where("accepted")
-    per_run = first_per_key(judged, ["run_id", "source", "source_url"], order, ["attempt_id"])
+    keys = ["run_id", "source", "source_url"]
+    per_run = first_accepted_per_key(judged_rows(fetch_log), keys, order, ["attempt_id"])
     per_run.write.mode("overwrite").partitionBy("run_id").parquet(base + "/by_run")
     index = spark.read.schema("source string, source_url string, attempt_id bigint, run_id bigint").parquet(
         base + "/by_run"

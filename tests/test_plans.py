@@ -66,3 +66,9 @@ def test_collections_judge_only_candidate_urls(spark, data_dir):
         collections.keyless_candidates(spark, f"{data_dir}/sf0.001"),
     ))
     assert "LeftSemi" in plan
+
+
+def test_first_success_shuffles_once(spark, data_dir):
+    plan = _plan(fetch_jobs.dedup_first_success(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_min" in plan
