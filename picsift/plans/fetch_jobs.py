@@ -20,7 +20,6 @@ from picsift.operators.attempts import (
     judged_rows,
 )
 from picsift.plans.sql_fragments import (
-    ATTEMPT_ORDER,
     BASIC_REASON,
     HOST_EXPR,
     JUDGED_ATTEMPTS,
@@ -371,4 +370,3 @@ FROM first_success f
 WHERE NOT EXISTS (SELECT 1 FROM prior_manifest m WHERE m.source = f.source AND m.source_url = f.source_url)
 """
 
-__all__ = ["ATTEMPT_ORDER"]
