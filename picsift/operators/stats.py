@@ -44,15 +44,17 @@ def exact_percentiles(
     per_bucket = per_bucket.withColumn("cum", F.sum("c").over(running)).withColumn(
         "n", F.sum("c").over(Window.partitionBy(*g))
     )
-    targets = None
-    for name, q in quantiles.items():
-        frac = Fraction(str(q))
-        rank = F.floor((F.col("n") * frac.numerator + (frac.denominator - 1)) / F.lit(frac.denominator)).cast("long")
-        t = per_bucket.select(
-            *g, "b", "n", F.lit(name).alias("q"), rank.alias("r"), (F.col("cum") - F.col("c")).alias("before")
-        ).where((F.col("before") < F.col("r")) & (F.col("r") <= F.col("cum")))
-        targets = t if targets is None else targets.unionByName(t)
-    assert targets is not None, "at least one quantile is needed"
+    wanted = F.array(*[
+        F.struct(F.lit(name).alias("q"), F.lit(Fraction(str(q)).numerator).cast("long").alias("num"),
+                 F.lit(Fraction(str(q)).denominator).cast("long").alias("den"))
+        for name, q in quantiles.items()
+    ])
+    ranks = per_bucket.withColumn("want", F.explode(wanted)).select(
+        *g, "b", "n", F.col("want.q").alias("q"), (F.col("cum") - F.col("c")).alias("before"), "cum",
+        # the rank ceil(q*n), in exact integer arithmetic
+        F.expr("(n * want.num + want.den - 1) div want.den").alias("r"),
+    )
+    targets = ranks.where((F.col("before") < F.col("r")) & (F.col("r") <= F.col("cum"))).drop("cum")
     inside = per_value.join(targets, g + ["b"])
     within = Window.partitionBy(*g, "q").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = inside.withColumn("cum", F.col("before") + F.sum("c").over(within)).where(F.col("cum") >= F.col("r"))
