@@ -95,3 +95,20 @@ def write_manifest_json(manifest: DataFrame, path: str) -> None:
 def read_manifest_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON Lines manifest with the fixed schema."""
     return spark.read.schema(MANIFEST).options(**JSON_OPTIONS).json(path)
+
+
+def decoded_image_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Full decode of stored image files with Spark's ``image`` source: path, width, height.
+
+    The deep check next to header profiling: every pixel is decoded, so a
+    truncated or corrupt file gets null sides.  The JDK reads JPEG, PNG, GIF
+    and BMP, not WebP.
+    """
+    images = spark.read.format("image").option("dropInvalid", "false").option("recursiveFileLookup", "true")
+    df = images.load(root)
+    ok = F.col("image.width") > 0
+    return df.select(
+        F.col("image.origin").alias("path"),
+        F.when(ok, F.col("image.width")).alias("width"),
+        F.when(ok, F.col("image.height")).alias("height"),
+    )
