@@ -136,3 +136,36 @@ def approx_top_hosts(attempts: DataFrame, min_share: float = 0.0075) -> DataFram
     return shared.select("host", (F.col("n") / F.col("total")).alias("approx_share")).where(
         F.col("approx_share") >= min_share
     )
+
+
+# Declared content types and the format their bytes should have.
+DECLARED_FORMATS = {
+    "image/jpeg": "jpeg",
+    "image/jpg": "jpeg",
+    "image/png": "png",
+    "image/webp": "webp",
+    "image/gif": "gif",
+}
+
+
+def declared_type(content_type: str = "content_type"):
+    """Media type of a Content-Type header: before any ';', trimmed, lower-cased."""
+    return F.lower(F.trim(F.substring_index(F.col(content_type), ";", 1)))
+
+
+def content_type_mismatches(profiled: DataFrame) -> DataFrame:
+    """Fetched bodies whose declared type disagrees with the format read from their bytes.
+
+    ``profiled`` holds distinct attempts with a ``format`` column.  A declared
+    image type expects its format; any other type expects no image format.
+    One row per source, declared type and sniffed format that disagree.
+    """
+    declared = declared_type()
+    expected = F.lit(None).cast("string")
+    for media, fmt in DECLARED_FORMATS.items():
+        expected = F.when(declared == media, F.lit(fmt)).otherwise(expected)
+    fetched = profiled.where(fetched_ok() & F.col("body_head").isNotNull())
+    rows = fetched.select("source", declared.alias("declared_type"), F.col("format").alias("sniffed_format"),
+                          expected.alias("expected"))
+    bad = rows.where(~F.col("expected").eqNullSafe(F.col("sniffed_format")))
+    return bad.groupBy("source", "declared_type", "sniffed_format").agg(F.count("*").alias("n_attempts"))

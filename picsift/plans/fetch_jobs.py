@@ -15,6 +15,7 @@ from picsift.operators import quality, reports, selection
 from picsift.operators.attempts import (
     attempt_order,
     distinct_attempts,
+    with_profile,
     first_accepted_per_key,
     judged_attempts,
     judged_rows,
@@ -370,3 +371,18 @@ FROM first_success f
 WHERE NOT EXISTS (SELECT 1 FROM prior_manifest m WHERE m.source = f.source AND m.source_url = f.source_url)
 """
 
+
+
+def content_type_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched bodies whose declared content type disagrees with their bytes, per source."""
+    return reports.content_type_mismatches(distinct_attempts(with_profile(_log(spark, root))))
+
+
+CONTENT_TYPE_MISMATCHES_SQL = JUDGED_ATTEMPTS + """
+SELECT source, declared_type, format AS sniffed_format, count(*)::BIGINT AS n_attempts FROM (
+  SELECT source, format, lower(trim(split_part(content_type, ';', 1))) AS declared_type FROM profiled
+  WHERE error IS NULL AND status IS NOT NULL AND status < 400 AND body_head IS NOT NULL)
+WHERE (CASE declared_type WHEN 'image/jpeg' THEN 'jpeg' WHEN 'image/jpg' THEN 'jpeg' WHEN 'image/png' THEN 'png'
+            WHEN 'image/webp' THEN 'webp' WHEN 'image/gif' THEN 'gif' END) IS DISTINCT FROM format
+GROUP BY ALL
+"""
