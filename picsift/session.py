@@ -63,8 +63,11 @@ def build_session(app: str = "picsift", master: str | None = None, **conf: str)
 
     Adaptive execution re-plans joins and coalesces partitions at run time,
     its skew handling splits hot partitions, and broadcast joins stay under
-    Spark's size threshold.  Extra settings are passed as keyword arguments
-    with dots written as ``__`` (``spark__sql__shuffle__partitions="64"``).
+    Spark's size threshold.  Arrow batches are kept small because stored
+    pages are up to tens of kilobytes each, and streaming state lives in
+    RocksDB so that per-URL state can outgrow executor memory.  Extra
+    settings are passed as keyword arguments with dots written as ``__``
+    (``spark__sql__shuffle__partitions="64"``).
     """
     builder = SparkSession.builder.appName(app)
     if master or not os.environ.get("SPARK_MASTER"):
@@ -76,6 +79,10 @@ def build_session(app: str = "picsift", master: str | None = None, **conf: str)
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.speculation": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     for key, value in conf.items():
         defaults[key.replace("__", ".")] = value
