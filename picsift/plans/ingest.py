@@ -110,7 +110,7 @@ def collect_runs(
     order = [F.col(c).alias(f"o{i}") for i, c in enumerate(RESTART_ORDER)]
     keys = ["run_id", "source", "source_url"]
     per_run = first_accepted_per_key(judged_rows(fetch_log), keys, order, ["attempt_id"])
-    per_run.write.mode("overwrite").partitionBy("run_id").parquet(base + "/by_run")
+    per_run.hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id").parquet(base + "/by_run")
     index = spark.read.schema("source string, source_url string, attempt_id bigint, run_id bigint").parquet(
         base + "/by_run"
     )
