@@ -41,10 +41,10 @@ def stream_host_error_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 STREAM_HOST_ERROR_WINDOWS_SQL = f"""
-SELECT {HOST_EXPR} AS host, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
+SELECT {HOST_EXPR} AS host, to_timestamp(floor(epoch_us(fetched_at) / 3600000000) * 3600) AS window_start,
   count(*)::BIGINT AS n_attempts,
   count(*) FILTER (WHERE error IS NOT NULL OR status IS NULL OR status >= 400)::BIGINT AS n_errors
 FROM (SELECT DISTINCT ON (attempt_id) * FROM fetch_log)
-WHERE logged_at <= time_bucket(INTERVAL 1 HOUR, fetched_at) + INTERVAL 3 HOUR
+WHERE epoch_us(logged_at) <= (floor(epoch_us(fetched_at) / 3600000000) + 3) * 3600000000
 GROUP BY 1, 2
 """
