@@ -40,6 +40,18 @@ def distinct_attempts(fetch_log: DataFrame) -> DataFrame:
     return fetch_log.dropDuplicates(["attempt_id"])
 
 
+def distinct_on(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
+    """One row per attempt over a narrow projection that includes ``attempt_id``.
+
+    Repeated deliveries are identical, so a plain ``distinct`` of the
+    columns a report needs removes them: a hash aggregate with no buffers,
+    shuffling only those columns.  Do not filter its result on a verdict
+    computed from the header profile (the filter would be pushed below the
+    distinct into the profile); use :func:`distinct_attempts` there.
+    """
+    return df.select(*cols).distinct()
+
+
 def attempt_order(prefix: str = "") -> list[Column]:
     """Columns of the attempt order, named o0..o5 for use inside a struct."""
     return [F.col(prefix + c).alias(f"o{i}") for i, c in enumerate(ATTEMPT_ORDER)]

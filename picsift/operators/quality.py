@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from picsift.functions.verdicts import BASIC, STRICT, Limits, fetched_ok, verdict_reason
-from picsift.operators.attempts import distinct_attempts, with_profile
+from picsift.operators.attempts import distinct_attempts, distinct_on, with_profile
 
 
 def fetch_ok_filter(fetch_log: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def fetch_ok_filter(fetch_log: DataFrame) -> DataFrame:
     ``reason`` is 'transport_error' (error set or no status) or
     'http_<status>' such as 'http_404'; null when ok (so 204 passes).
     """
-    a = distinct_attempts(fetch_log)
+    a = distinct_on(fetch_log, ["attempt_id", "status", "error"])
     ok = fetched_ok("status", "error")
     reason = (
         F.when(ok, F.lit(None).cast("string"))

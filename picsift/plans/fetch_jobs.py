@@ -15,6 +15,7 @@ from picsift.operators import quality, reports, selection
 from picsift.operators.attempts import (
     attempt_order,
     distinct_attempts,
+    distinct_on,
     with_profile,
     first_accepted_per_key,
     judged_attempts,
@@ -119,7 +120,7 @@ SELECT attempt_id, run_id, source, rank FROM (
 
 def skip_collected(spark: SparkSession, root: str) -> DataFrame:
     """Attempts whose image is not yet in the stored manifest for the same source."""
-    attempts = distinct_attempts(_log(spark, root)).select("attempt_id", "source", "source_url")
+    attempts = distinct_on(_log(spark, root), ["attempt_id", "source", "source_url"])
     return selection.skip_collected(attempts, read_table(spark, root, "prior_manifest"))
 
 
@@ -165,7 +166,7 @@ FROM (SELECT DISTINCT source, source_url FROM fetch_log)
 
 def filename_prefix(spark: SparkSession, root: str) -> DataFrame:
     """The filename prefix of every attempt under its source's naming rule."""
-    a = distinct_attempts(_log(spark, root))
+    a = distinct_on(_log(spark, root), ["attempt_id", "source", "seq", "search_term"])
     return a.select("attempt_id", "source", source_prefix("source", "seq.pos", "search_term").alias("prefix"))
 
 
@@ -208,7 +209,8 @@ WHERE source = 'listing' AND (contains(lower(source_url), 'living') OR contains(
 
 def rejection_reasons_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Attempts per source by failure, rejection or acceptance reason."""
-    return reports.rejection_reasons_by_source(judged_attempts(_log(spark, root)))
+    judged = distinct_on(judged_rows(_log(spark, root)), ["attempt_id", "source", "reason"])
+    return reports.rejection_reasons_by_source(judged)
 
 
 REJECTION_REASONS_BY_SOURCE_SQL = JUDGED_ATTEMPTS + """
@@ -218,7 +220,8 @@ SELECT source, reason, count(*)::BIGINT AS n_attempts FROM judged GROUP BY sourc
 
 def image_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact nearest-rank median, p90 and p99 of body size per source."""
-    return reports.image_size_percentiles(distinct_attempts(_log(spark, root)))
+    cols = ["attempt_id", "source", "status", "error", "n_bytes"]
+    return reports.image_size_percentiles(distinct_on(_log(spark, root), cols))
 
 
 IMAGE_SIZE_PERCENTILES_SQL = """
@@ -238,7 +241,8 @@ FROM v GROUP BY source
 
 def approx_image_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median, p90 and p99 of body size per source from a quantile sketch."""
-    return reports.approx_image_size_quantiles(distinct_attempts(_log(spark, root)))
+    cols = ["attempt_id", "source", "status", "error", "n_bytes"]
+    return reports.approx_image_size_quantiles(distinct_on(_log(spark, root), cols))
 
 
 def approx_distinct_urls_by_source(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +252,7 @@ def approx_distinct_urls_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_hosts(spark: SparkSession, root: str) -> DataFrame:
     """Hosts holding the largest shares of attempts."""
-    return reports.approx_top_hosts(distinct_attempts(_log(spark, root)).select("source_url"))
+    return reports.approx_top_hosts(distinct_on(_log(spark, root), ["attempt_id", "source_url"]))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +273,8 @@ GROUP BY j.run_id
 
 def daily_acceptance_trend(spark: SparkSession, root: str) -> DataFrame:
     """Attempts and accepted images per UTC fetch day and source."""
-    return reports.daily_acceptance_trend(judged_attempts(_log(spark, root)))
+    judged = distinct_on(judged_rows(_log(spark, root)), ["attempt_id", "source", "fetched_at", "accepted"])
+    return reports.daily_acceptance_trend(judged)
 
 
 DAILY_ACCEPTANCE_TREND_SQL = JUDGED_ATTEMPTS + """
@@ -281,7 +286,8 @@ FROM judged GROUP BY ALL
 
 def late_log_rows(spark: SparkSession, root: str, lateness_seconds: int = 3600) -> DataFrame:
     """Attempts that reached the log more than an hour after they happened."""
-    return reports.late_log_rows(distinct_attempts(_log(spark, root)), lateness_seconds)
+    cols = ["attempt_id", "run_id", "fetched_at", "logged_at"]
+    return reports.late_log_rows(distinct_on(_log(spark, root), cols), lateness_seconds)
 
 
 LATE_LOG_ROWS_SQL = """
@@ -294,7 +300,8 @@ WHERE epoch_us(logged_at) - epoch_us(fetched_at) > 3600000000
 
 def top_retried_urls(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k most attempted URLs with their successful fetches."""
-    return reports.top_retried_urls(distinct_attempts(_log(spark, root)), k)
+    cols = ["attempt_id", "source_url", "status", "error"]
+    return reports.top_retried_urls(distinct_on(_log(spark, root), cols), k)
 
 
 TOP_RETRIED_URLS_SQL = """
@@ -310,7 +317,8 @@ SELECT * FROM (
 
 def host_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     """Download outcomes and mean latency per image host."""
-    return reports.host_fetch_health(distinct_attempts(_log(spark, root)))
+    cols = ["attempt_id", "source_url", "status", "error", "elapsed_ms"]
+    return reports.host_fetch_health(distinct_on(_log(spark, root), cols))
 
 
 HOST_FETCH_HEALTH_SQL = f"""
