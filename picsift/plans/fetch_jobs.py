@@ -29,6 +29,7 @@ from picsift.plans.sql_fragments import (
     RAW_EXT,
     STRICT_REASON,
 )
+from picsift.session import output_dir
 from picsift.sources.tables import read_table
 
 # Room words that mark a listing photo URL as an interior shot.
@@ -359,10 +360,18 @@ GROUP BY s.search_id, s.source, s.query
 
 
 def manifest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The stored manifest merged with new first successes, one row per (source, URL)."""
+    """The stored manifest merged with new first successes, one row per (source, URL).
+
+    The merged table is written to the job's output folder (replacing the
+    previous merge of the same inputs, so a rerun changes nothing) and
+    returned as stored.
+    """
     cols = ["attempt_id", "seq", "search_term"]
     first = first_accepted_per_key(judged_rows(_log(spark, root)), ["source", "source_url"], attempt_order(), cols)
-    return selection.manifest_upsert(read_table(spark, root, "prior_manifest"), first)
+    merged = selection.manifest_upsert(read_table(spark, root, "prior_manifest"), first)
+    path = output_dir(spark, "manifest_upsert") + "/manifest"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 MANIFEST_UPSERT_SQL = JUDGED_ATTEMPTS + f"""
