@@ -71,3 +71,13 @@ def room_type_label_counts(labels: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("tv_present"), F.lit(False))).alias("n_tv"),
         F.count_if(F.coalesce(F.col("fireplace_present"), F.lit(False))).alias("n_fireplace"),
     )
+
+
+def annotation_coverage(labels: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per source: distinct manifest filenames and how many have at least one valid label row."""
+    files = manifest.select(F.coalesce("source", F.lit("unknown")).alias("source"), "filename").distinct()
+    valid = annotation_problems(labels, manifest).where("valid").select("filename").distinct()
+    marked = files.join(valid.withColumn("labelled", F.lit(True)), "filename", "left")
+    return marked.groupBy("source").agg(
+        F.count("*").alias("n_images"), F.count_if(F.coalesce("labelled", F.lit(False))).alias("n_labelled")
+    )

@@ -245,3 +245,17 @@ SELECT coalesce({_ROOM}, 'unknown') AS room, count(*)::BIGINT AS n_labels,
   count(*) FILTER (WHERE fireplace_present)::BIGINT AS n_fireplace
 FROM annotation_labels GROUP BY 1
 """
+
+
+def annotation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest images per source and how many carry a valid label, to follow labelling progress."""
+    return lb.annotation_coverage(read_table(spark, root, "annotation_labels"), _manifest(spark, root))
+
+
+ANNOTATION_COVERAGE_SQL = f"""
+WITH valid AS (SELECT DISTINCT filename FROM ({ANNOTATION_SHEET_VALIDATION_SQL}) WHERE valid),
+files AS (SELECT DISTINCT coalesce(source, 'unknown') AS source, filename FROM prior_manifest)
+SELECT source, count(*)::BIGINT AS n_images,
+  count(*) FILTER (WHERE filename IN (SELECT filename FROM valid))::BIGINT AS n_labelled
+FROM files GROUP BY source
+"""
