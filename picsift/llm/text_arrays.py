@@ -30,10 +30,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _is_space = np.zeros(256, bool)
 _is_space[list(SPACES)] = True
-_folded_value = mix(np.arange(1, 257, dtype=np.uint64))
+_byte_value = mix(np.arange(1, 257, dtype=np.uint64))
+_folded_value = _byte_value.copy()
 _folded_value[65:91] = _folded_value[97:123]
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A value for each byte, to be hashed in ranges."""
+    return _byte_value[data]
+
 
 def fold(data: np.ndarray) -> np.ndarray:
     """A value for each byte, to be hashed in ranges; A-Z have those of a-z."""
@@ -50,16 +55,29 @@ def _power(kind: str, base: int, n: int) -> np.ndarray:
     steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
     steps[0] = 1
     powers = np.multiply.accumulate(steps)
-    if n <= 4 * SLICE_BYTES:
+    if n <= 8 * SLICE_BYTES:
         _powers[kind] = powers
     return powers[:n]
 
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of values[start:end] for each pair, in time that doesn't depend on the ranges' lengths."""
+def range_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial sums of values[start:end], in time that doesn't depend on the ranges' lengths.
+
+    The sum of x followed by y is the sum of x and ``shifted`` that of y.
+    """
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power("up", _BASE, len(values)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power("down", _BASE_INVERSE, len(values) + 1)[starts])
+    return (sums[ends] - sums[starts]) * _power("down", _BASE_INVERSE, len(values) + 1)[starts]
+
+
+def shifted(sums: np.ndarray, lengths: np.ndarray, longest: int) -> np.ndarray:
+    """Polynomial sums of ranges that begin after ``lengths`` values, at most ``longest``."""
+    return sums * _power("up", _BASE, longest + 1)[lengths]
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of values[start:end] for each pair."""
+    return mix(range_sums(values, starts, ends))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
