@@ -13,7 +13,7 @@
    members are then still in several components, the centre did not speak for
    all of them: these documents are joined exactly on their rarest shingles.
    So a link is missed only if two documents share no bucket; for a
-   similarity of 0.8, that is one pair in twenty million.
+   similarity of 0.8, that is one pair in 190,000.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ from picsift.llm.components import components
 from picsift.llm.staging import staged, table
 from picsift.llm.text_arrays import mix, range_hashes, shingle_sets, slices
 
-BINS = 128
-BAND_ROWS = 4
+#: 40 bands of six: unlike documents rarely share a bucket, however many there are.
+BINS = 240
+BAND_ROWS = 6
 
-_bin_edges = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
+_bin_edges = np.arange(BINS, dtype=np.uint64) * np.uint64(2**64 // BINS)
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
