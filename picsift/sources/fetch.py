@@ -30,6 +30,19 @@ from pyspark.sql import functions as F
 
 from picsift.functions.urls import url_host
 
+#: All that a GET over http(s) needs: no handler for local files or ftp.
+WEB_HANDLERS = (
+    urllib.request.ProxyHandler,
+    urllib.request.HTTPHandler,
+    urllib.request.HTTPSHandler,
+    urllib.request.HTTPRedirectHandler,
+    urllib.request.HTTPDefaultErrorHandler,
+    urllib.request.HTTPErrorProcessor,
+    urllib.request.UnknownHandler,
+)
+#: Responses are passed on once their bodies add up to this many bytes.
+EMIT_BYTES = 64 << 20
+
 FETCH_SCHEMA = (
     "source_url string, host string, status int, error string, content binary, "
     "n_bytes bigint, fetched_at timestamp, elapsed_ms int"
@@ -44,7 +57,11 @@ class Response:
 
 
 class UrllibTransport:
-    """HTTP GET with the standard library; one opener per task."""
+    """HTTP GET with the standard library; one opener per task.
+
+    Only http and https URLs are opened, redirects included.  A body of more
+    than ``max_bytes`` is a failure, never a cut body.
+    """
 
     def __init__(self, user_agent: str = "picsift-fetcher/0.1", max_bytes: int | None = None):
         self.user_agent = user_agent
@@ -59,19 +76,28 @@ class UrllibTransport:
 
     def __call__(self, url: str, timeout_s: float) -> Response:
         if self._opener is None:
-            self._opener = urllib.request.build_opener()
+            self._opener = urllib.request.OpenerDirector()
+            for handler in WEB_HANDLERS:
+                self._opener.add_handler(handler())
             self._opener.addheaders = [("User-Agent", self.user_agent)]
         try:
             with self._opener.open(url, timeout=timeout_s) as reply:
-                body = reply.read(self.max_bytes) if self.max_bytes else reply.read()
-                return Response(reply.status, None, body)
+                return self._answer(reply.status, reply)
         except urllib.error.HTTPError as exc:
-            return Response(exc.code, None, exc.read() if exc.fp else None)
+            return self._answer(exc.code, exc) if exc.fp else Response(exc.code, None, None)
         except Exception as exc:  # transport failures become the row's error
             return Response(None, f"{type(exc).__name__}: {exc}", None)
 
+    def _answer(self, status: int, reply) -> Response:
+        if self.max_bytes is None:
+            return Response(status, None, reply.read())
+        body = reply.read(self.max_bytes + 1)
+        if len(body) > self.max_bytes:
+            return Response(None, f"body larger than {self.max_bytes} bytes", None)
+        return Response(status, None, body)
+
 
-def _fetch_batches(transport: Callable[[str, float], Response], timeout_s: float, delay_s: float):
+def _fetch_batches(transport: Callable[[str, float], Response], timeout_s: float, delay_s: float, emit_bytes: int = EMIT_BYTES):
     out_schema = pa.schema(
         [
             ("source_url", pa.string()), ("host", pa.string()), ("status", pa.int32()), ("error", pa.string()),
@@ -80,10 +106,16 @@ def _fetch_batches(transport: Callable[[str, float], Response], timeout_s: float
         ]
     )
 
+    def emit(cols: dict[str, list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(cols[n], out_schema.field(n).type) for n in out_schema.names], schema=out_schema
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_request: dict[str, float] = {}
         for batch in batches:
             cols: dict[str, list] = {name: [] for name in out_schema.names}
+            held = 0
             for url, host in zip(batch.column("source_url").to_pylist(), batch.column("host").to_pylist()):
                 wait = last_request.get(host, 0.0) + delay_s - time.monotonic()
                 if wait > 0:
@@ -103,9 +135,11 @@ def _fetch_batches(transport: Callable[[str, float], Response], timeout_s: float
                 cols["n_bytes"].append(None if reply.content is None else len(reply.content))
                 cols["fetched_at"].append(int(started * 1_000_000))
                 cols["elapsed_ms"].append(int((time.monotonic() - tick) * 1000))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cols[n], out_schema.field(n).type) for n in out_schema.names], schema=out_schema
-            )
+                held += len(reply.content or b"")
+                if held >= emit_bytes:
+                    yield emit(cols)
+                    cols, held = {name: [] for name in out_schema.names}, 0
+            yield emit(cols)
 
     return run
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import time
 
-from picsift.sources.fetch import Response, fetch_urls, replay_fetches
+import pyarrow as pa
+
+from picsift.sources.fetch import Response, UrllibTransport, _fetch_batches, fetch_urls, replay_fetches
 
 
 class FakeTransport:
@@ -47,3 +50,26 @@ def test_replay_from_recorded_table(spark):
     df = spark.createDataFrame([("https://a.example/1.jpg",), ("https://a.example/2.jpg",)], "source_url string")
     got = {r.source_url: (r.status, r.error) for r in replay_fetches(df, recorded).collect()}
     assert got == {"https://a.example/1.jpg": (200, None), "https://a.example/2.jpg": (None, "not_recorded")}
+
+
+def test_only_web_urls_are_opened(tmp_path):
+    secret = tmp_path / "local.txt"
+    secret.write_text("made up for the test")
+    for url in (f"file://{secret}", "ftp://127.0.0.1/x", "data:,x"):
+        reply = UrllibTransport()(url, 1.0)
+        assert reply.status is None and reply.content is None and reply.error
+
+
+def test_oversized_bodies_are_failures():
+    transport = UrllibTransport(max_bytes=10)
+    assert transport._answer(200, io.BytesIO(b"x" * 10)).content == b"x" * 10
+    reply = transport._answer(200, io.BytesIO(b"x" * 11))
+    assert reply.content is None and reply.status is None and "larger" in reply.error
+
+
+def test_large_bodies_are_passed_on_in_parts():
+    urls = [f"https://a.example/{i}" for i in range(7)]
+    batch = pa.RecordBatch.from_pydict({"source_url": urls, "host": ["a.example"] * 7})
+    parts = list(_fetch_batches(FakeTransport(), 1.0, 0.0, emit_bytes=38)(iter([batch])))
+    assert [part.num_rows for part in parts] == [2, 2, 2, 1]
+    assert [u for part in parts for u in part["source_url"].to_pylist()] == urls
