@@ -9,7 +9,6 @@ runs work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,6 +60,9 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 def build_session(app: str = "picsift", master: str | None = None, **conf: str) -> SparkSession:
     """Build a session with the settings the jobs are tuned for.
 
+    The master comes from ``spark-submit`` or the Spark configuration unless
+    one is given; without any, Spark runs on the local machine.
+
     Adaptive execution re-plans joins and coalesces partitions at run time,
     its skew handling splits hot partitions, and broadcast joins stay under
     Spark's size threshold.  Arrow batches are kept small because stored
@@ -70,8 +72,8 @@ def build_session(app: str = "picsift", master: str | None = None, **conf: str)
     (``spark__sql__shuffle__partitions="64"``).
     """
     builder = SparkSession.builder.appName(app)
-    if master or not os.environ.get("SPARK_MASTER"):
-        builder = builder.master(master or "local[*]")
+    if master:
+        builder = builder.master(master)
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
