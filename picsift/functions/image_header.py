@@ -88,14 +88,6 @@ def _hex_at(hx: Column, offset: int | Column) -> Column:
     return F.substring(hx, _int(offset) * 2 + 1, F.lit(2))
 
 
-def _size_struct(width: Column, height: Column) -> Column:
-    valid = width.isNotNull() & height.isNotNull() & (width > 0) & (height > 0)
-    return F.struct(
-        F.when(valid, width).cast("int").alias("width"),
-        F.when(valid, height).cast("int").alias("height"),
-    )
-
-
 def _is_sof(hx: Column, p: Column) -> Column:
     return (_hex_at(hx, p) == "FF") & _hex_at(hx, p + 1).isin(*SOF_MARKERS)
 
@@ -138,59 +130,5 @@ def raw_height(hx: Column, fmt: Column, sof: Column) -> Column:
 
 
 def checked_side(side: Column, other: Column) -> Column:
-    """The side as int when both sides are positive, else null."""
-    return F.when((side > 0) & (other > 0), side).cast("int")
-
-
-def _jpeg_size(hx: Column) -> Column:
-    """Walk JPEG marker segments from byte 2 to the first start-of-frame segment.
-
-    The state is just the offset of the current marker: it stays put on a
-    start-of-frame marker, jumps over any other segment, and becomes -1 on
-    anything else.  Every step visits one marker and every marker begins
-    with an FF byte, so the number of "FF" pairs in the hex text bounds the
-    steps needed.  The finish step reads height and width at offsets 5 and 7.
-    """
-
-    def is_sof(p: Column) -> Column:
-        return (_hex_at(hx, p) == "FF") & _hex_at(hx, p + 1).isin(*SOF_MARKERS)
-
-    def step(p: Column, _i: Column) -> Column:
-        seg_len = _be(hx, p + 2, 2)
-        skip = (_hex_at(hx, p) == "FF") & (_hex_at(hx, p + 1) != "") & F.coalesce(seg_len >= 2, F.lit(False))
-        return F.when((p < 0) | is_sof(p), p).when(skip, (p + 2 + seg_len).cast("int")).otherwise(F.lit(-1))
-
-    def finish(p: Column) -> Column:
-        found = (p >= 0) & is_sof(p)
-        return _size_struct(F.when(found, _be(hx, p + 7, 2)), F.when(found, _be(hx, p + 5, 2)))
-
-    steps = F.array_repeat(F.lit(0), F.size(F.split(hx, "FF")) - 1)
-    return F.aggregate(steps, F.lit(2), step, finish)
-
-
-def image_size_from_hex(hx: Column) -> Column:
-    """struct<width int, height int> from the hex text of a body's leading bytes.
-
-    PNG, GIF and WebP sizes sit at fixed offsets; JPEG needs the marker walk
-    of :func:`_jpeg_size`, evaluated only for JPEG bodies.  Both sides are
-    null unless both are positive.  Build it once per row and select its
-    fields.
-    """
-    fmt = image_format_from_hex(hx)
-    vp8x = _starts(hx, VP8X_MAGIC, 12)
-    direct_w = (
-        F.when(fmt == "png", _be(hx, 16, 4))
-        .when(fmt == "gif", _le(hx, 6, 2))
-        .when((fmt == "webp") & vp8x, _le(hx, 24, 3) + 1)
-    )
-    direct_h = (
-        F.when(fmt == "png", _be(hx, 20, 4))
-        .when(fmt == "gif", _le(hx, 8, 2))
-        .when((fmt == "webp") & vp8x, _le(hx, 27, 3) + 1)
-    )
-    return F.when(fmt == "jpeg", _jpeg_size(hx)).otherwise(_size_struct(direct_w, direct_h))
-
-
-def image_size(body: Column | str) -> Column:
-    """struct<width int, height int> read from the header, nulls when unreadable."""
-    return image_size_from_hex(F.hex(_col(body)))
+    """The side as int when both sides are positive and fit an int, else null."""
+    return F.when((side > 0) & (other > 0) & other.try_cast("int").isNotNull(), side).try_cast("int")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import pytest
-
-from picsift.functions.image_header import image_format, image_size
+from picsift.operators.attempts import with_profile
 from tests.builders import gif_head, jpeg_head, png_head, webp_vp8x_head
 
 CASES = [
     (png_head(640, 480), "png", 640, 480),
     (png_head(640, 480)[:20], "png", None, None),
     (png_head(0, 480), "png", None, None),
+    (png_head(0xFFFFFFFF, 480), "png", None, None),
+    (png_head(640, 0x80000000), "png", None, None),
     (gif_head(300, 200), "gif", 300, 200),
     (webp_vp8x_head(1920, 1080), "webp", 1920, 1080),
     (b"RIFF\x10\x00\x00\x00WEBPVP8 \x00\x00", "webp", None, None),
@@ -26,18 +26,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("head,fmt,width,height", CASES)
-def test_profile(spark, head, fmt, width, height):
-    df = spark.createDataFrame([(head,)], "b binary")
-    row = df.select(image_format("b").alias("f"), image_size("b").alias("s")).first()
-    assert row.f == fmt
-    size = (None, None) if row.s is None else (row.s.width, row.s.height)
-    assert size == (width, height)
-
-
-def test_staged_profile_matches_single_expression(spark):
-    from picsift.operators.attempts import with_profile
-
+def test_profile(spark):
     rows = [(i, head) for i, (head, _f, _w, _h) in enumerate(CASES)]
     df = spark.createDataFrame(rows, "attempt_id int, body_head binary")
     got = {r.attempt_id: (r.format, r.width, r.height) for r in with_profile(df).collect()}
