@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from picsift.functions.urls import url_host
 from picsift.operators.attempts import attempt_order, first_per_key, with_outcome, with_profile
 from picsift.sources.files import path_exists
-from picsift.streaming.tables import VersionedTable, read_log_stream
+from picsift.streaming.tables import read_latest, read_log_stream, write_changes
 
 KEYS = ["source", "source_url"]
 
@@ -60,20 +60,17 @@ def first_success_stream(
     best = judged.groupBy(*KEYS).agg(F.min(packed).alias("b")).select(
         *KEYS, F.col("b.r").alias("rejected"), F.col("b.v0").alias("attempt_id"), F.col("b.v1").alias("run_id")
     )
-    table = VersionedTable(spark, base + "/result", KEYS)
+    result = base + "/result"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.where(~F.col("rejected")).drop("rejected"), batch_id)
+        write_changes(batch.where(~F.col("rejected")).drop("rejected"), result, batch_id)
 
     _run(
         best.writeStream.outputMode("update")
         .option("checkpointLocation", base + "/checkpoint")
         .foreachBatch(upsert)
     )
-    out = table.read()
-    if out is None:
-        return spark.createDataFrame([], "source string, source_url string, attempt_id bigint, run_id bigint")
-    return out.select(*KEYS, "attempt_id", "run_id")
+    return read_latest(spark, result, KEYS, "source string, source_url string, attempt_id bigint, run_id bigint")
 
 
 def manifest_append_stream(
@@ -112,22 +109,22 @@ def host_error_windows_stream(
     log_path: str,
     base: str,
     allowance_hours: int = 2,
-    watermark_slack_hours: int = 1,
+    disorder_hours: int = 1,
     max_files_per_trigger: int | None = None,
     include_open_windows: bool = True,
 ) -> DataFrame:
     """Hourly attempts and errors per host; rows logged too late after their window are dropped.
 
     A row counts when ``logged_at <= window end + allowance``.  The
-    watermark trails the latest fetch time by the allowance plus a slack,
-    so a row that passes that test is never dropped as late while the log
-    arrives in logging order.  Closed windows are emitted once and stored in
+    watermark trails the latest fetch time by the window's length, the
+    allowance and ``disorder_hours``, so a row that passes that test is never
+    dropped as late while files arrive at most so long after later ones.  Closed windows are emitted once and stored in
     the result table.  With ``include_open_windows``, the windows still
     open when the available input ends are read from the aggregation's
     state and returned beside the closed ones (they are not stored); the
     stream stores them once it closes them, so nothing is counted twice.
     """
-    delay = f"{allowance_hours + watermark_slack_hours} hours"
+    delay = f"{1 + allowance_hours + disorder_hours} hours"
     stream = read_log_stream(spark, log_path, max_files_per_trigger)
     rows = stream.withWatermark("fetched_at", delay).dropDuplicates(["attempt_id", "fetched_at"])
     rows = rows.withColumn("w", F.window("fetched_at", "1 hour"))
@@ -140,17 +137,15 @@ def host_error_windows_stream(
     closed = windows.select(
         "host", F.col("w.start").alias("window_start"), "n_attempts", "n_errors", F.lit(True).alias("final")
     )
-    table = VersionedTable(spark, base + "/result", WINDOW_KEYS)
+    result = base + "/result"
     checkpoint = base + "/checkpoint"
     _run(
         closed.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
+        .foreachBatch(lambda batch, batch_id: write_changes(batch, result, batch_id))
     )
     schema = "host string, window_start timestamp, n_attempts bigint, n_errors bigint, final boolean"
-    out = table.read()
-    if out is None:
-        out = spark.createDataFrame([], schema)
+    out = read_latest(spark, result, WINDOW_KEYS, schema)
     if include_open_windows and path_exists(spark, checkpoint + "/state"):
         open_rows = _open_windows(spark, checkpoint)
         if open_rows is not None:

@@ -1,12 +1,9 @@
-"""Streaming reads of the download log and a keyed result table with versioned upserts.
+"""Streaming reads of the download log and a keyed result table kept as changes per micro-batch.
 
-Parquet has no in-place update, so an upserted table is a series of
-versions ``<base>/v=<batch id>`` plus a pointer ``<base>/_current`` naming
-the live one.  A micro-batch writes the merged next version and then moves
-the pointer.  Replaying a batch (after a failure) is safe: a batch whose
-version is already current is not applied again, and an unfinished version
-is simply written again.  Older versions are left for the operator to
-expire.
+A micro-batch writes the rows it changed to ``<base>/batch=<id>``, and
+readers take each key's row of its latest batch.  A batch that is replayed
+after a failure overwrites its own folder with the same rows, and no other
+file is touched, so the job can stop between any two writes.
 """
 
 from __future__ import annotations
@@ -14,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from picsift.schemas import FETCH_LOG
 from picsift.sources.files import path_exists
@@ -41,43 +39,16 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-class VersionedTable:
-    """A keyed Parquet table updated by whole-version rewrites."""
+def write_changes(updates: DataFrame, base: str, batch_id: int) -> None:
+    """Store the rows of one micro-batch, which replace earlier rows of their keys."""
+    updates.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
 
-    def __init__(self, spark: SparkSession, base: str, keys: Sequence[str]):
-        self.spark = spark
-        self.base = base.rstrip("/")
-        self.keys = list(keys)
 
-    def current_version(self) -> int | None:
-        pointer = self.base + "/_current"
-        if not path_exists(self.spark, pointer):
-            return None
-        return int(self.spark.read.text(pointer).first()[0])
-
-    def read(self) -> DataFrame | None:
-        version = self.current_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.base}/v={version}")
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the keys in ``updates`` and insert the new keys."""
-        current = self.current_version()
-        if current is not None and current >= batch_id:
-            # A replayed batch that is already applied: still consume it, as
-            # the stream's stateful operators expect every partition read.
-            updates.write.format("noop").mode("overwrite").save()
-            return
-        live = self.read()
-        # The micro-batch is computed once: staged, then merged from the copy.
-        staged = f"{self.base}/_staged/b={batch_id}"
-        updates.write.mode("overwrite").parquet(staged)
-        updates = self.spark.read.parquet(staged)
-        merged = updates if live is None else live.join(
-            updates.select(*self.keys), self.keys, "left_anti"
-        ).unionByName(updates)
-        merged.write.mode("overwrite").parquet(f"{self.base}/v={batch_id}")
-        self.spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode("overwrite").text(
-            self.base + "/_current"
-        )
+def read_latest(spark: SparkSession, base: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Each key's latest row; ``schema`` states the columns, keys included."""
+    if not path_exists(spark, base):
+        return spark.createDataFrame([], schema)
+    changes = spark.read.schema(f"{schema}, batch bigint").parquet(base)
+    values = [c for c in changes.columns if c not in (*keys, "batch")]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_latest"))
+    return latest.select(*keys, "_latest.*")
