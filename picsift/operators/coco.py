@@ -30,7 +30,7 @@ def annotated_index(images: DataFrame, annotations: DataFrame, categories: DataF
     out = anns.join(cats, "category_id", "left").join(known, "image_id", "left")
     return out.select(
         "ann_id", "image_id", "category_id", "name",
-        F.coalesce("image_known", F.lit(False)).alias("image_known"), "iscrowd", "area",
+        F.coalesce("image_known", F.lit(False)).alias("image_known"), "iscrowd", "area", "bbox",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A box: four non-negative integers separated by commas, spaces allowed around each.
-BOX_PATTERN = r"^ *[0-9]+ *, *[0-9]+ *, *[0-9]+ *, *[0-9]+ *$"
+BOX_PATTERN = r"^ *[0-9]+ *, *[0-9]+ *, *[0-9]+ *, *[0-9]+ *\z"
 # Score range of a filled row.
 MIN_QUALITY, MAX_QUALITY = 1, 5
 

@@ -140,7 +140,7 @@ def coco_index_ingest(spark: SparkSession, root: str) -> DataFrame:
     checked = spark.read.parquet(base + "/annotations_checked")
     checked.where("image_known").write.mode("overwrite").parquet(base + "/annotations")
     checked.where("NOT image_known").write.mode("overwrite").parquet(base + "/quarantine")
-    return checked
+    return checked.drop("bbox")
 
 
 COCO_INDEX_INGEST_SQL = """

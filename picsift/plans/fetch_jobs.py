@@ -362,16 +362,20 @@ GROUP BY s.search_id, s.source, s.query
 def manifest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The stored manifest merged with new first successes, one row per (source, URL).
 
-    The merged table is written to the job's output folder (replacing the
-    previous merge of the same inputs, so a rerun changes nothing) and
+    The merged table, with every column of the manifest, is written to the
+    job's output folder (replacing the previous merge of the same inputs, so
+    a rerun changes nothing); its keys, origin, attempt and filename are
     returned as stored.
     """
-    cols = ["attempt_id", "seq", "search_term"]
+    cols = [
+        "attempt_id", "seq", "search_term", "item_id", "caption", "property_url", "fetched_at", "width", "height", "n_bytes",
+    ]
     first = first_accepted_per_key(judged_rows(_log(spark, root)), ["source", "source_url"], attempt_order(), cols)
-    merged = selection.manifest_upsert(read_table(spark, root, "prior_manifest"), first)
+    named = first.withColumn("filename", selection.manifest_filename())
+    merged = selection.manifest_upsert(read_table(spark, root, "prior_manifest"), mf.manifest_records(named, "filename"))
     path = output_dir(spark, "manifest_upsert") + "/manifest"
     merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("source", "source_url", "origin", "attempt_id", "filename")
 
 
 MANIFEST_UPSERT_SQL = JUDGED_ATTEMPTS + f"""

@@ -35,8 +35,8 @@ def ingest_attempts(fetch_log: DataFrame, base: str) -> None:
     """Write valid attempts under ``base/attempts`` (partitioned by source and fetch_date)
     and the others under ``base/quarantine`` with their reason.
 
-    Repeated deliveries are dropped first.  The writes replace the touched
-    partitions, so ingesting the same input again gives the same table.
+    Repeated deliveries are dropped first.  The writes replace both
+    tables whole, so nothing of an earlier input stays behind.
     Rows are rebalanced on the partition columns before writing, which lets
     adaptive execution split a hot (source, day) across tasks instead of
     leaving every task with a file per partition.
@@ -47,7 +47,7 @@ def ingest_attempts(fetch_log: DataFrame, base: str) -> None:
     (
         valid.hint("rebalance", "source", "fetch_date")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("source", "fetch_date")
         .parquet(base + "/attempts")
     )

@@ -128,8 +128,8 @@ def api_response_ingest(spark: SparkSession, root: str) -> DataFrame:
     outcomes = api.response_outcomes(responses)
     outcomes.write.mode("overwrite").parquet(base + "/outcomes")
     stored = spark.read.parquet(base + "/outcomes")
-    api.response_entries(responses).write.mode("overwrite").partitionBy("source").parquet(base + "/entries")
-    failed = responses.join(stored.where("outcome <> 'ok'").select("response_id", "outcome"), "response_id")
+    api.response_entries(responses).withColumn("entry", F.to_json("entry")).write.mode("overwrite").partitionBy("source").parquet(base + "/entries")
+    failed = api.parsed_responses(responses).where("outcome <> 'ok'").select(*responses.columns, "outcome")
     failed.write.mode("overwrite").parquet(base + "/quarantine")
     return stored
 
@@ -249,16 +249,16 @@ def html_elements(spark: SparkSession, root: str, tags: Sequence[str] = ("img",
 
 
 def html_page_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Classify pages; write usable ones partitioned by kind and quarantine failed ones."""
+    """Classify pages; write usable ones partitioned by kind and quarantine failed ones, whole."""
     pages = _pages(spark, root)
     base = output_dir(spark, "html_pages")
     checked = html.page_ingest(pages)
     checked.write.mode("overwrite").parquet(base + "/checked")
     stored = spark.read.parquet(base + "/checked")
-    usable = pages.join(stored.where("outcome = 'ok'").select("page_id"), "page_id", "left_semi")
+    usable = pages.where(html.page_outcome() == "ok")
     usable.write.mode("overwrite").partitionBy("kind").parquet(base + "/pages")
-    failed = pages.join(stored.where("outcome <> 'ok'").select("page_id", "outcome"), "page_id")
-    failed.drop("html").write.mode("overwrite").parquet(base + "/quarantine")
+    failed = pages.withColumn("outcome", html.page_outcome()).where("outcome <> 'ok'")
+    failed.write.mode("overwrite").parquet(base + "/quarantine")
     return stored
 
 
