@@ -143,6 +143,16 @@ MANIFEST = _s(
     "height int",
     "n_bytes bigint",
 )
+IMAGE_BODIES = _s(
+    "body_id bigint",
+    "source string",
+    "source_url string",
+    "status int",
+    "error string",
+    "content_type string",
+    "content binary",
+    "fetched_at timestamp",
+)
 STORED_FILES = _s(
     "path string",
     "length bigint",
@@ -187,6 +197,7 @@ TABLES: dict[str, T.StructType] = {
     "fetch_log": FETCH_LOG,
     "prior_manifest": MANIFEST,
     "stored_files": STORED_FILES,
+    "image_bodies": IMAGE_BODIES,
     "annotation_labels": ANNOTATION_LABELS,
 }
 
