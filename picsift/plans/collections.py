@@ -8,8 +8,8 @@ Every collection follows the same plan:
 3. keep, per (source, URL), the first accepted candidate;
 4. name the images and write the manifest plus side outputs.
 
-Step 2 is an aggregate over the download log restricted (by a semi-join)
-to the candidate URLs, and step 3 a ``min`` over a struct, so both combine
+Step 2 is an aggregate over the download log, restricted to the candidate
+URLs afterwards, and step 3 a ``min`` over a struct, so both combine
 on the map side and a URL holding a large share of the log stays cheap.
 The manifest is checkpointed once (in the shared checkpoint folder) and
 every output is written from that copy.
@@ -44,13 +44,13 @@ OUTCOME_COLUMNS = ["attempt_id", "reason", "fetched_at", "width", "height", "n_b
 def recorded_outcomes(fetch_log: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per candidate (source, source_url), its first recorded attempt and verdict.
 
-    Only log rows whose key is a candidate's are judged, and a minimum needs
-    no deduplication of repeated deliveries.  The semi-join leaves the rows
-    partitioned by (source, source_url), which the aggregate reuses.
+    The log is reduced to one row per key in each task before anything is
+    shuffled, so neither header bytes nor a much-tried URL's rows are; a
+    minimum needs no deduplication of repeated deliveries.
     """
     keys = candidates.select("source", "source_url").distinct()
-    tried = fetch_log.join(keys, ["source", "source_url"], "left_semi")
-    return first_attempt_per_url(judged_rows(tried), OUTCOME_COLUMNS)
+    first = first_attempt_per_url(judged_rows(fetch_log), OUTCOME_COLUMNS)
+    return first.join(keys, ["source", "source_url"], "left_semi")
 
 
 def with_outcomes(candidates: DataFrame, fetch_log: DataFrame) -> DataFrame:
@@ -308,3 +308,39 @@ SELECT source, source_url, source || '_' || substr(md5(source_url), 1, 8) || '.'
   photo_id, description, tag_photo_id, title, fetched_at AS downloaded_at, width, height, n_bytes
 FROM ranked WHERE rk = 1
 """
+
+
+# --- where images get lost ----------------------------------------------------------------------
+
+def found_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct image URLs that each search found: search_id, source, source_url."""
+    pages, specs = read_table(spark, root, "html_pages"), read_table(spark, root, "search_specs")
+    gallery = html.gallery_candidates(pages, specs)
+    gallery = gallery.select("search_id", F.lit("gallery"), upgrade_thumbnail_url("source_url"))
+    links = html.listing_links(pages)
+    photos = html.listing_photo_join(links, html.listing_photo_candidates(pages)).select("property_url", "source_url")
+    listing = links.select("search_id", "property_url").distinct().join(photos.distinct(), "property_url")
+    found = api_candidates(spark, root).select("search_id", "source", "source_url")
+    found = found.union(gallery).union(listing.select("search_id", F.lit("listing"), "source_url"))
+    return found.where("source_url <> ''").distinct()
+
+
+def collection_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per search spec, zeros included: its pages, the image URLs they gave, and how far those came."""
+    tried = judged_rows(read_table(spark, root, "fetch_log")).groupBy("source", "source_url").agg(
+        F.bool_or("fetched_ok").alias("fetched"), F.bool_or("accepted").alias("accepted")
+    )
+    urls = found_urls(spark, root).join(tried.withColumn("attempted", F.lit(True)), ["source", "source_url"], "left")
+    urls = urls.groupBy("search_id").agg(
+        F.count("*").alias("n_urls"), F.count_if("attempted").alias("n_attempted"),
+        F.count_if("fetched").alias("n_fetched"), F.count_if("accepted").alias("n_accepted"),
+    )
+    outcomes = api.parsed_responses(read_table(spark, root, "api_responses")).select("search_id", "outcome")
+    stored = read_table(spark, root, "html_pages").select("search_id", html.page_outcome().alias("outcome"))
+    pages = outcomes.union(stored).groupBy("search_id").agg(
+        F.count("*").alias("n_pages"), F.count_if(F.col("outcome") == "ok").alias("n_pages_ok")
+    )
+    specs = read_table(spark, root, "search_specs").select("search_id", "source", "query")
+    counts = ["n_pages", "n_pages_ok", "n_urls", "n_attempted", "n_fetched", "n_accepted"]
+    joined = specs.join(pages, "search_id", "left").join(urls, "search_id", "left")
+    return joined.select("search_id", "source", "query", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
