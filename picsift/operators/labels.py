@@ -81,3 +81,29 @@ def annotation_coverage(labels: DataFrame, manifest: DataFrame) -> DataFrame:
     return marked.groupBy("source").agg(
         F.count("*").alias("n_images"), F.count_if(F.coalesce("labelled", F.lit(False))).alias("n_labelled")
     )
+
+
+def labelled_images(checked: DataFrame, manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """Label rows with their image's URL, sources and stored files, and the ``problem`` that leaves a row out.
+
+    ``checked`` comes from :func:`annotation_problems`, ``files`` holds the
+    path, name and length of each stored file.
+    """
+    known = manifest.groupBy("filename").agg(
+        F.min("source_url").alias("source_url"), F.max("source_url").alias("_last_url"),
+        F.sort_array(F.collect_set("source")).alias("sources"),
+    )
+    stored = files.where("length > 0").groupBy(F.col("name").alias("filename"))
+    stored = stored.agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    joined = checked.join(known, "filename", "left").join(stored, "filename", "left")
+    shared = F.when(F.col("source_url") != F.col("_last_url"), F.lit("ambiguous_file"))
+
+    def box(present: str, name: str) -> Column:
+        return F.when(F.col(present), F.regexp_replace(name, r"\s+", "")).alias(name)
+
+    return joined.select(
+        "label_id", "filename", "source_url", "sources",
+        F.coalesce("paths", F.array().cast("array<string>")).alias("paths"),
+        "tv_present", "fireplace_present", box("tv_present", "tv_bbox"), box("fireplace_present", "fireplace_bbox"),
+        normalized_room().alias("room_type"), "quality_score", F.coalesce("problem", shared).alias("problem"),
+    )

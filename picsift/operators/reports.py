@@ -169,3 +169,19 @@ def content_type_mismatches(profiled: DataFrame) -> DataFrame:
                           expected.alias("expected"))
     bad = rows.where(~F.col("expected").eqNullSafe(F.col("sniffed_format")))
     return bad.groupBy("source", "declared_type", "sniffed_format").agg(F.count("*").alias("n_attempts"))
+
+
+def refetch_queue(judged: DataFrame, manifest: DataFrame) -> DataFrame:
+    """URLs that were attempted, never accepted and are not in the manifest, with their latest attempt.
+
+    ``judged`` holds each attempt once, with its verdict.
+    """
+    keys = ["source", "source_url"]
+    latest = F.max(F.struct("fetched_at", "attempt_id", "reason"))
+    per_url = judged.groupBy(*keys).agg(
+        F.count("*").alias("n_attempts"), latest.alias("last"), F.bool_or("accepted").alias("collected")
+    )
+    waiting = per_url.where("not collected").join(manifest.select(*keys).distinct(), keys, "left_anti")
+    return waiting.select(
+        *keys, "n_attempts", F.col("last.fetched_at").alias("last_fetched_at"), F.col("last.reason").alias("last_reason")
+    )

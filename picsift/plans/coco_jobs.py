@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from picsift.functions.naming import extension_from_path, url_hash
 from picsift.operators import coco
 from picsift.operators.attempts import first_attempt_per_url, judged_rows
 from picsift.operators.selection import sample_exact as draw_sample
@@ -150,3 +151,35 @@ LEFT JOIN coco_categories c USING (category_id)
 LEFT JOIN coco_images i ON i.image_id = a.image_id
 """
 
+
+def coco_tv_collection(spark: SparkSession, root: str) -> DataFrame:
+    """Every index image that shows a TV and whose first recorded download passed strict validation, with its TV boxes.
+
+    Images that have no URL, were never fetched, failed or were rejected are
+    kept beside the manifest with the reason.
+    """
+    images, annotations, categories = _index(spark, root)
+    shown = coco.images_by_category(images, annotations, categories, ["tv"])
+    first = first_attempt_per_url(
+        judged_rows(read_table(spark, root, "fetch_log").where("source = 'coco_dataset'")),
+        ["reason", "width", "height", "n_bytes"],
+    )
+    outcomes = shown.join(first.drop("source").withColumnRenamed("source_url", "coco_url"), "coco_url", "left")
+    no_url = F.coalesce(F.col("coco_url") == "", F.lit(True))
+    reason = F.when(no_url, F.lit("no_url")).otherwise(F.coalesce("reason", F.lit("not_attempted")))
+    base = output_dir(spark, "coco_tv_collection")
+    outcomes.withColumn("reason", reason).write.mode("overwrite").parquet(base + "/outcomes")
+    outcomes = spark.read.parquet(base + "/outcomes")
+    outcomes.where("reason <> 'ok'").write.mode("overwrite").parquet(base + "/left_out")
+
+    tv = categories.where("name = 'tv'").select("category_id")
+    boxes = coco.distinct_annotations(annotations).join(tv, "category_id", "left_semi")
+    boxes = boxes.groupBy("image_id").agg(F.sort_array(F.collect_list(F.struct("ann_id", "bbox"))).alias("boxes"))
+    name = F.concat(F.lit("coco_tv_"), url_hash("coco_url"), F.lit("."), extension_from_path("coco_url"))
+    manifest = outcomes.where("reason = 'ok'").join(boxes, "image_id").select(
+        F.col("image_id").alias("coco_id"), name.alias("filename"), F.col("coco_url").alias("source_url"),
+        F.lit("coco").alias("source"), F.lit("tv").alias("category"), F.col("boxes.bbox").alias("tv_boxes"),
+        "width", "height", "n_bytes",
+    )
+    manifest.write.mode("overwrite").parquet(base + "/manifest")
+    return spark.read.parquet(base + "/manifest")

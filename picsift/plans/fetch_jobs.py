@@ -407,3 +407,20 @@ WHERE (CASE declared_type WHEN 'image/jpeg' THEN 'jpeg' WHEN 'image/jpg' THEN 'j
             WHEN 'image/webp' THEN 'webp' WHEN 'image/gif' THEN 'gif' END) IS DISTINCT FROM format
 GROUP BY ALL
 """
+
+
+def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
+    """The image URLs that the next run should try again, written as a table."""
+    queue = reports.refetch_queue(judged_attempts(_log(spark, root)), read_table(spark, root, "prior_manifest"))
+    path = output_dir(spark, "refetch_queue")
+    queue.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+REFETCH_QUEUE_SQL = JUDGED_ATTEMPTS + """
+SELECT source, source_url, count(*)::BIGINT AS n_attempts, max(fetched_at) AS last_fetched_at,
+  arg_max(reason, (fetched_at, attempt_id)) AS last_reason
+FROM judged j
+WHERE NOT EXISTS (SELECT 1 FROM prior_manifest m WHERE m.source = j.source AND m.source_url = j.source_url)
+GROUP BY source, source_url HAVING count(*) FILTER (WHERE reason = 'ok') = 0
+"""

@@ -259,3 +259,25 @@ SELECT source, count(*)::BIGINT AS n_images,
   count(*) FILTER (WHERE filename IN (SELECT filename FROM valid))::BIGINT AS n_labelled
 FROM files GROUP BY source
 """
+
+
+def labelled_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The finished dataset: every validly labelled image with its sources, stored files and labels.
+
+    Label rows that are left out are kept beside it with the reason.
+    """
+    checked = lb.annotation_problems(read_table(spark, root, "annotation_labels"), _manifest(spark, root))
+    rows = lb.labelled_images(checked, _manifest(spark, root), files.shard_files(_listing(spark, root)))
+    base = output_dir(spark, "labelled_dataset")
+    rows.write.mode("overwrite").parquet(base + "/checked")
+    rows = spark.read.parquet(base + "/checked")
+    rows.where("problem is not null").write.mode("overwrite").parquet(base + "/left_out")
+    rows.where("problem is null").drop("problem").write.mode("overwrite").parquet(base + "/dataset")
+    return spark.read.parquet(base + "/dataset")
+
+
+def import_manifest_array(spark: SparkSession, path: str) -> DataFrame:
+    """Load a manifest kept as one JSON array into the manifest table, every record as it is."""
+    out = output_dir(spark, "manifest_array_import")
+    files.read_manifest_array(spark, path).write.mode("overwrite").parquet(out)
+    return spark.read.schema(MANIFEST).parquet(out)

@@ -97,6 +97,22 @@ def read_manifest_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MANIFEST).options(**JSON_OPTIONS).json(path)
 
 
+def read_manifest_array(spark: SparkSession, path: str) -> DataFrame:
+    """Read a manifest that is one JSON array, with the fixed schema.
+
+    ``downloaded_at`` is a number there, in seconds since 1970 with six
+    decimals. A file holds one document, so one task reads it; import it once.
+    """
+    numbers = ", ".join(
+        f"{f.name} {'decimal(20,6)' if f.name == 'downloaded_at' else f.dataType.simpleString()}" for f in MANIFEST.fields
+    )
+    records = spark.read.schema(numbers).option("multiLine", "true").json(path)
+    micros = (F.col("downloaded_at") * 1_000_000).cast("bigint")
+    return records.withColumn("downloaded_at", F.timestamp_micros(micros)).where(
+        F.coalesce(*[F.col(c).cast("string") for c in records.columns]).isNotNull()
+    )
+
+
 def decoded_image_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Full decode of stored image files with Spark's ``image`` source: path, width, height.
 
