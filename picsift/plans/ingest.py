@@ -103,10 +103,17 @@ def collect_runs(
     (its partition is replaced), so no key is ever added twice.
     ``max_runs`` bounds the runs processed by this call (to stop early).
 
-    The log is read once per call: the first accepted attempt of every
-    (run, source, url) is written to ``base/by_run`` partitioned by run, and
-    each run then reads only its own partition.
+    The log of the runs not yet committed is read once per call: the first
+    accepted attempt of every (run, source, url) is written to
+    ``base/by_run`` partitioned by run, and each run then reads only its own
+    partition.  Without such runs nothing is written.
     """
+    commits = _committed_runs(spark, base)
+    last = commits.agg(F.max("run_id")).first()[0] if commits is not None else None
+    if last is not None:
+        fetch_log = fetch_log.where(F.col("run_id") > last)
+        if fetch_log.isEmpty():
+            return read_restart_manifest(spark, base)
     order = [F.col(c).alias(f"o{i}") for i, c in enumerate(RESTART_ORDER)]
     keys = ["run_id", "source", "source_url"]
     per_run = first_accepted_per_key(judged_rows(fetch_log), keys, order, ["attempt_id"])
@@ -114,12 +121,7 @@ def collect_runs(
     index = spark.read.schema("source string, source_url string, attempt_id bigint, run_id bigint").parquet(
         base + "/by_run"
     )
-    commits = _committed_runs(spark, base)
-    last = commits.agg(F.max("run_id")).first()[0] if commits is not None else None
-    runs = index.select("run_id").distinct()
-    if last is not None:
-        runs = runs.where(F.col("run_id") > last)
-    pending = sorted(r.run_id for r in runs.collect())
+    pending = sorted(r.run_id for r in index.select("run_id").distinct().collect())
     if max_runs is not None:
         pending = pending[:max_runs]
     known_prior = collected_keys(prior)
