@@ -92,8 +92,11 @@ def _tokens(texts: pa.Array, frequent: np.ndarray, order: np.ndarray) -> tuple[n
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    """Over the first axis; numpy reduces that one fastest."""
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x /= x.sum(axis=0)
+    return x
 
 
 class _Network:
@@ -103,29 +106,32 @@ class _Network:
 
     def log_probabilities(self, tokens: np.ndarray, places: np.ndarray, learn: bool = False) -> np.ndarray:
         """Of the tokens at ``places``, each given its neighbours; the weights can take a step towards them."""
-        w, rows = self.weights, np.arange(len(places))
+        w, columns = self.weights, np.arange(len(places))
         shifts = [s for s in range(-WINDOW, WINDOW + 1) if s]
         around = [tokens[places + s] for s in shifts]
-        hidden = np.tanh(sum(w["context"][k][ids] for k, ids in enumerate(around)) + w["context_bias"])
+        hidden = w["context"][0].take(around[0], axis=0)
+        for k, ids in enumerate(around[1:], 1):
+            hidden += w["context"][k].take(ids, axis=0)
+        hidden += w["context_bias"]
+        np.tanh(hidden, out=hidden)
         of_class, member = np.divmod(tokens[places], MEMBERS)
-        classes = _softmax(hidden @ w["class"] + w["class_bias"])
-        members = _softmax(hidden @ w["member"] + w["member_bias"][of_class])
-        found = np.log(classes[rows, of_class] + 1e-30) + np.log(members[rows, member] + 1e-30)
+        classes = _softmax(w["class"].T @ hidden.T + w["class_bias"][:, None])
+        members = _softmax(w["member"].T @ hidden.T + w["member_bias"].T.take(of_class, axis=1))
+        found = np.log(classes[of_class, columns] * members[member, columns] + 1e-30)
         if learn:
-            classes[rows, of_class] -= 1
-            members[rows, member] -= 1
-            back = (classes @ w["class"].T + members @ w["member"].T) * (1 - hidden * hidden)
-            is_class = (of_class[:, None] == np.arange(CLASSES)).astype(np.float32)
-            slots = np.arange(HIDDEN)
-            context = [
-                np.bincount((ids[:, None] * HIDDEN + slots).ravel(), back.ravel(), (EDGE + 1) * HIDDEN) for ids in around
-            ]
-            self._step("context", np.stack(context).reshape(w["context"].shape))
+            classes[of_class, columns] -= 1
+            members[member, columns] -= 1
+            back = (classes.T @ w["class"].T + members.T @ w["member"].T) * (1 - hidden * hidden)
+            is_class = (np.arange(CLASSES)[:, None] == of_class).astype(np.float32)
+            # One count for each slot of the hidden layer: the same words, weighted by that slot's error.
+            errors = np.ascontiguousarray(back.T, np.float64)
+            context = [np.stack([np.bincount(ids, slot, EDGE + 1) for slot in errors], axis=1) for ids in around]
+            self._step("context", np.stack(context))
             self._step("context_bias", back.sum(axis=0))
-            self._step("class", hidden.T @ classes)
-            self._step("class_bias", classes.sum(axis=0))
-            self._step("member", hidden.T @ members)
-            self._step("member_bias", is_class.T @ members)
+            self._step("class", (classes @ hidden).T)
+            self._step("class_bias", classes.sum(axis=1))
+            self._step("member", (members @ hidden).T)
+            self._step("member_bias", is_class @ members.T)
         return found
 
     def _step(self, name: str, gradient: np.ndarray) -> None:
