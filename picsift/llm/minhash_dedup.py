@@ -149,8 +149,8 @@ def _bucket_links(rows: DataFrame, texts: DataFrame, n_words: int, percent: int)
     spans = rows.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
     rows = staged(rows.join(spans.where("centre != last"), "bucket").drop("last"), "buckets")
     pairs = staged(rows.where("centre != doc_id").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct(), "stars")
-    candidates = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    links = staged(_confirmed(pairs, _shingles_of(candidates, texts, n_words), percent), "star_links")
+    sets = _shingles_of(rows.select("doc_id").distinct(), texts, n_words)
+    links = staged(_confirmed(pairs, sets, percent), "star_links")
 
     reached = components(links).toDF("doc_id", "component")
     rows = rows.join(reached, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
@@ -158,8 +158,7 @@ def _bucket_links(rows: DataFrame, texts: DataFrame, n_words: int, percent: int)
     # The centre has met both members of a bucket of two.
     open_buckets = spans.where("low != high and n > 2").select("bucket")
     labels = staged(rows.join(open_buckets, "bucket").select("doc_id", "component").distinct(), "open")
-    sets = _shingles_of(labels.select("doc_id"), texts, n_words)
-    more = _rare_shingle_pairs(sets, labels, percent)
+    more = _rare_shingle_pairs(sets.join(labels, "doc_id", "left_semi"), labels, percent)
     return links.union(_confirmed(more, sets, percent))
 
 
