@@ -147,16 +147,18 @@ def _rare_shingle_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> Dat
 def _bucket_links(rows: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Confirmed links that join all similar documents that share a bucket; ``rows``: doc_id, bucket."""
     spans = rows.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
-    rows = staged(rows.join(spans.where("centre != last"), "bucket").drop("last"), "buckets")
-    pairs = staged(rows.where("centre != doc_id").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct(), "stars")
+    rows = staged(rows.join(spans.where("centre != last"), "bucket"), "buckets")
+    from_first = rows.where("centre != doc_id").select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
+    from_last = rows.where("last != doc_id").select("doc_id", "last")
+    pairs = staged(from_first.union(from_last).distinct(), "stars")
     sets = _shingles_of(rows.select("doc_id").distinct(), texts, n_words)
     links = staged(_confirmed(pairs, sets, percent), "star_links")
 
     reached = components(links).toDF("doc_id", "component")
     rows = rows.join(reached, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     spans = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    # The centre has met both members of a bucket of two.
-    open_buckets = spans.where("low != high and n > 2").select("bucket")
+    # Up to three members have all met.
+    open_buckets = spans.where("low != high and n > 3").select("bucket")
     labels = staged(rows.join(open_buckets, "bucket").select("doc_id", "component").distinct(), "open")
     more = _rare_shingle_pairs(sets.join(labels, "doc_id", "left_semi"), labels, percent)
     return links.union(_confirmed(more, sets, percent))
