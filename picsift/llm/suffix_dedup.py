@@ -4,8 +4,10 @@ Only the suffixes that begin at minimisers are kept: positions picked by the
 text around them, so that equal passages keep the same ones. They are range
 partitioned and sorted by their first words, then by document. A passage that
 a large share of the documents holds is thus spread over many tasks. Each
-suffix is compared with its neighbours of other documents only, and every
-match is extended to both sides in the two whole texts.
+suffix is compared with its neighbours of other documents only. Where more
+than two begin alike, all windows of the least length around them are sorted
+too, and each is compared with an equal one. Every match is extended to both
+sides in the two whole texts.
 """
 
 from __future__ import annotations
@@ -56,54 +58,121 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-_PAIRS = "a long, b long, place_a int, place_b int, edge_prefix long, edge_next long"
-_PAIR_NAMES = ["a", "b", "place_a", "place_b", "edge_prefix", "edge_next"]
+_PAIRS = "a long, b long, place_a int, place_b int, edge long"
+_PAIR_NAMES = ["a", "b", "place_a", "place_b", "edge"]
+_PAIR_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+#: Equal windows of two documents that follow one another are named by the word whose place divides by this.
+_STEP = 32
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each suffix with the nearest one of another document before and after it that has the same prefix.
-
-    The first and the last suffix of the partition are returned too, alone, to be compared with the next partitions'.
-    """
+def _sorted_rows(batches: Iterator[pa.RecordBatch], names: list[str]) -> list[np.ndarray]:
+    """The columns of a whole partition; no columns if it has no rows."""
     parts = [batch for batch in batches if batch.num_rows]
-    if not parts:
-        return
-    rows = pa.Table.from_batches(parts)
-    prefix, after, doc, place = (rows[name].to_numpy() for name in ("prefix", "next", "doc_id", "place"))
-    change = np.flatnonzero((np.diff(prefix) != 0) | (np.diff(doc) != 0) | (np.diff(after) != 0)) + 1
-    bounds = np.concatenate(([0], change, [len(doc)]))
+    rows = pa.Table.from_batches(parts) if parts else None
+    return [rows[name].to_numpy() for name in names] if rows else []
+
+
+def _bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where the runs of rows with equal values start, and the number of rows."""
+    change = np.any([np.diff(column) != 0 for column in columns], axis=0)
+    return np.concatenate(([0], np.flatnonzero(change) + 1, [len(columns[0])]))
+
+
+def _beside(key: np.ndarray, doc: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row with the last one of the run before and the first one of the run behind, if key is equal and doc isn't."""
     run = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     every = np.arange(len(doc))
     pairs = []
     for other in (bounds[run] - 1, bounds[run + 1]):
         ok = (other >= 0) & (other < len(doc))
         i, j = every[ok], other[ok]
-        ok = (prefix[i] == prefix[j]) & (doc[i] != doc[j])
+        ok = (key[i] == key[j]) & (doc[i] != doc[j])
         pairs.append(np.stack([i[ok], j[ok]]))
     i, j = np.concatenate(pairs, axis=1)
-    i, j = np.where(doc[i] < doc[j], i, j), np.where(doc[i] < doc[j], j, i)
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-    nothing = [None] * len(i)
-    columns = [doc[i], doc[j], place[i], place[j], nothing, nothing]
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], _PAIR_NAMES)
-    ends = [0, len(doc) - 1]
-    columns = [doc[ends], [None] * 2, place[ends], [None] * 2, prefix[ends], after[ends]]
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], _PAIR_NAMES)
+    return np.where(doc[i] < doc[j], i, j), np.where(doc[i] < doc[j], j, i)
+
+
+def _pair_rows(*columns) -> pa.RecordBatch:
+    n = max(len(column) for column in columns if column is not None)
+    arrays = [pa.nulls(n, t) if c is None else pa.array(c, t) for c, t in zip(columns, _PAIR_TYPES)]
+    return pa.RecordBatch.from_arrays(arrays, _PAIR_NAMES)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of each suffix with the nearest one of another document before and after it that has the same prefix.
+
+    Where more than two suffixes have a prefix, others than the nearest can
+    share more. These suffixes are returned too, alone, and so are those whose
+    prefix can go on in the next partitions.
+    """
+    columns = _sorted_rows(batches, ["prefix", "next", "doc_id", "place"])
+    if not columns:
+        return
+    prefix, after, doc, place = columns
+    i, j = _beside(prefix, doc, _bounds(prefix, after, doc))
+    yield _pair_rows(doc[i], doc[j], place[i], place[j], None)
+    groups = _bounds(prefix)
+    sizes = np.diff(groups)
+    crowded = (sizes > 2) & (np.minimum.reduceat(doc, groups[:-1]) != np.maximum.reduceat(doc, groups[:-1]))
+    crowded[[0, -1]] = True
+    crowded = np.repeat(crowded, sizes)
+    yield _pair_rows(doc[crowded], None, place[crowded], None, None)
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each window of MIN_WORDS words that has one of the text's ``places`` among its first SPAN words."""
+    for part in slices(batches, "text"):
+        words, first = word_hashes(part["text"])
+        places = part["places"]
+        row = np.repeat(np.arange(part.num_rows), np.diff(places.offsets.to_numpy()))
+        found = first[row] + places.flatten().to_numpy()
+        starts = (found[:, None] - np.arange(SPAN)).ravel()
+        row = np.repeat(row, SPAN)
+        ok = (starts >= first[row]) & (starts + MIN_WORDS <= first[row + 1])
+        starts = np.unique(starts[ok])
+        row = np.searchsorted(first, starts, side="right") - 1
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(range_hashes(words, starts, starts + MIN_WORDS).view(np.int64)),
+                part["doc_id"].take(pa.array(row)),
+                pa.array(starts - first[row], pa.int32()),
+            ],
+            ["window", "doc_id", "place"],
+        )
+
+
+def _equal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of each window with an equal one of the documents before and after its own.
+
+    The windows of the partition's first and last document are returned too,
+    alone, to be compared with the next partitions'.
+    """
+    columns = _sorted_rows(batches, ["window", "doc_id", "place"])
+    if not columns:
+        return
+    window, doc, place = columns
+    bounds = _bounds(window, doc)
+    i, j = _beside(window, doc, bounds)
+    within = -place[i] % _STEP
+    pairs = pa.Table.from_batches([_pair_rows(doc[i], doc[j], place[i] + within, place[j] + within, None)])
+    yield from pairs.group_by(_PAIR_NAMES).aggregate([]).select(_PAIR_NAMES).to_batches()
+    ends = np.unique(np.concatenate([np.arange(bounds[1]), np.arange(bounds[-2], len(doc))]))
+    yield _pair_rows(doc[ends], None, place[ends], None, window[ends])
 
 
 def _across_partitions(edges: DataFrame) -> DataFrame:
-    """Pairs of neighbours that lie in two partitions; there are two rows per partition."""
-    in_order = Window.orderBy("edge_prefix", "edge_next", "a", "place_a")
-    before = edges.select(
-        "edge_prefix",
-        F.lag("edge_prefix").over(in_order).alias("before"),
-        F.lag("a").over(in_order).alias("x"),
-        F.lag("place_a").over(in_order).alias("place_x"),
-        F.col("a").alias("y"),
-        F.col("place_a").alias("place_y"),
-    ).where("edge_prefix = before and x != y")
-    return before.selectExpr(
-        "least(x, y) as a", "greatest(x, y) as b", "if(x < y, place_x, place_y) as place_a", "if(x < y, place_y, place_x) as place_b"
+    """Pairs of equal windows that lie in two partitions; there are two documents per partition."""
+    in_order = Window.partitionBy("edge").orderBy("x")
+    runs = edges.groupBy("edge", F.col("a").alias("x")).agg(F.min("place_a").alias("place_x"))
+    near = F.struct("x", "place_x")
+    both_sides = F.array(F.lag(near).over(in_order), F.lead(near).over(in_order))
+    beside = runs.select("edge", F.col("x").alias("a"), both_sides.alias("others")).select("edge", "a", F.explode("others").alias("other"))
+    return (
+        edges.join(beside.where("other is not null"), ["edge", "a"])
+        .selectExpr("a as x", "place_a as place_x", "other.x as y", "other.place_x as place_y")
+        .selectExpr(
+            "least(x, y) as a", "greatest(x, y) as b", "if(x < y, place_x, place_y) as place_a", "if(x < y, place_y, place_x) as place_b"
+        )
     )
 
 
@@ -149,23 +218,34 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     A passage is a run of at least ``min_words`` (MIN_WORDS or more) words
     that two documents have in common and that can't be extended; white space
     and the case of A-Z don't matter. ``start`` and ``end`` are its code points
-    in ``doc_id``, end exclusive. Each document that holds a passage names at
-    least one other that does, not all of them. Rows that repeat a doc_id are
-    one document. Null and short texts and rows without doc_id share nothing.
+    in ``doc_id``, end exclusive. Each run of MIN_WORDS words that a document
+    has in common with any other lies in a passage that is reported for it;
+    the passage names at least one document that holds it, not all of them.
+    Rows that repeat a doc_id are one document. Null and short texts and rows
+    without doc_id share nothing.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     order = ["prefix", "next", "doc_id", "place"]
     sorted_suffixes = texts.mapInArrow(_suffixes, _SUFFIXES).repartitionByRange(*order).sortWithinPartitions(*order)
     compared = staged(sorted_suffixes.mapInArrow(_neighbours, _PAIRS), "neighbours")
-    inner = compared.where("b is not null").select("a", "b", "place_a", "place_b")
+    involved = compared.selectExpr(
+        "explode(array(a, b)) as doc_id", "if(b is null, place_a, null) as place"
+    )
+    involved = involved.where("doc_id is not null").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    texts = staged(texts.join(involved, "doc_id"), "passage_texts")
+
+    windows = texts.where("size(places) > 0").mapInArrow(_windows, "window long, doc_id long, place int")
+    windows = windows.repartitionByRange("window", "doc_id").sortWithinPartitions("window", "doc_id", "place")
+    equal = staged(windows.mapInArrow(_equal_windows, _PAIRS), "equal_windows")
     pairs = (
-        inner.union(_across_partitions(compared.where("b is null")))
+        compared.union(equal)
+        .where("b is not null")
+        .select("a", "b", "place_a", "place_b")
+        .union(_across_partitions(equal.where("b is null")))
         .groupBy("a", "b")
         .agg(F.collect_set(F.struct("place_a", F.expr("place_a - place_b as shift"))).alias("places"))
     )
-    pairs = staged(pairs, "passage_pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = staged(texts.join(involved, "doc_id", "left_semi"), "passage_texts")
+    texts = texts.drop("places")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.mapInArrow(_extend(min_words), "doc_id long, other_id long, start long, end long, n_words long").distinct()
 

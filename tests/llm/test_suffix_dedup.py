@@ -48,5 +48,20 @@ def test_passages(spark):
     assert {r.doc_id for r in got} == sharing
 
 
+def test_passages_around_a_part_that_many_documents_share(spark):
+    common, texts = words(1, 45), {}
+    for i in range(200):
+        texts[i] = words(1000 + i, 40) + common + words(2000 + i, 40)
+    sharing = set()
+    for k in range(20):
+        before, after = words(3000 + k, k % 6), words(4000 + k, 5 - k % 6)
+        for i in (300 + k, 400 + k):
+            texts[i] = words(5000 + i, 40) + before + common + after + words(6000 + i, 40)
+            sharing.add((i, 700 + 2 * k - i, 50))
+    frame = spark.createDataFrame([(i, " ".join(text), "x") for i, text in texts.items()], SCHEMA)
+    got = suffix_dedup.shared_passages(frame.repartition(3)).collect()
+    assert {(r.doc_id, r.other_id, r.n_words) for r in got} == sharing
+
+
 def test_empty_table(spark):
     assert suffix_dedup.shared_passages(spark.createDataFrame([], SCHEMA)).count() == 0
