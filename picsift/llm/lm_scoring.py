@@ -7,14 +7,16 @@ and their weights are averaged in groups until one set is left, so the driver
 only ever holds one. A document's score is the sum of the log-probabilities
 of all its words, each given its neighbours.
 
-Frequent words are predicted as themselves, others as one of as many groups
-by their last letters. The output is factored into classes and members, so a
-word costs two small softmaxes.
+The network predicts frequent words as themselves, others as one of as many
+groups by their last letters. A grouped word's probability is its group's
+times the word's share of the group in the corpus. The output is factored
+into classes and members, so a word costs two small softmaxes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picsift.llm.staging import staged, table
-from picsift.llm.text_arrays import fold, range_hashes, slices, text_bytes, word_ranges
+from picsift.llm.text_arrays import fold, mix, range_hashes, slices, text_bytes, word_ranges
 
 #: Words on each side.
 WINDOW = 2
@@ -31,6 +33,8 @@ CLASSES = MEMBERS = 32
 FREQUENT_WORDS = GROUPS = CLASSES * MEMBERS // 2
 #: Stands beside a text's first and last words.
 EDGE = CLASSES * MEMBERS
+#: Grouped words with at least this share of the corpus are looked up in each task, others are joined.
+COMMON_SHARE = 5e-6
 HIDDEN = 16
 ROUNDS = 2
 RATE = 0.1
@@ -50,6 +54,22 @@ _SHAPES = {
 }
 
 
+class Model(NamedTuple):
+    """What is learned from a corpus; hashes stand for words."""
+
+    weights: bytes
+    #: The frequent words, sorted, and their tokens.
+    frequent: np.ndarray
+    order: np.ndarray
+    #: The common grouped words, sorted, and the logarithms of their counts.
+    common: np.ndarray
+    log_counts: np.ndarray
+    #: Logarithm of each group's count, with one for words that the corpus doesn't have.
+    log_totals: np.ndarray
+    #: ``word, log_count`` of all other words that occur more than once.
+    others: DataFrame
+
+
 def initial_weights() -> Weights:
     random = np.random.default_rng(SEED)
     return {
@@ -77,18 +97,25 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return range_hashes(values, starts, ends).view(np.int64), endings.astype(np.int64), first
 
 
-def _tokens(texts: pa.Array, frequent: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' tokens with WINDOW edges before, between and behind them, and each token's text (-1 for edges)."""
+def _find(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word is in the sorted ``known``, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(words), int), np.zeros(len(words), bool)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return at, known[at] == words
+
+
+def _tokens(texts: pa.Array, frequent: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' tokens with WINDOW edges before, between and behind them, each token's text (-1: edge), and the words."""
     hashes, endings, first = _words(texts)
-    at = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
-    known = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
+    at, known = _find(hashes, frequent)
     tokens = np.where(known, order[at] if len(order) else 0, FREQUENT_WORDS + endings)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     spread = np.arange(len(tokens)) + WINDOW * (text + 1)
     size = len(tokens) + WINDOW * (len(texts) + 1)
     all_tokens, all_texts = np.full(size, EDGE), np.full(size, -1)
     all_tokens[spread], all_texts[spread] = tokens, text
-    return all_tokens, all_texts
+    return all_tokens, all_texts, hashes
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -143,15 +170,16 @@ class _Network:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
-        words, counts = np.unique(_words(part["text"])[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
+        hashes, endings, _ = _words(part["text"])
+        words, at, counts = np.unique(hashes, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(endings[at]), pa.array(counts)], ["word", "ending", "n"])
 
 
 def _learn(weights: bytes, frequent: np.ndarray, order: np.ndarray):
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, n = _Network(_unpacked(weights)), 0
         for part in slices(batches, "text"):
-            tokens, texts = _tokens(part["text"], frequent, order)
+            tokens, texts, _ = _tokens(part["text"], frequent, order)
             places = np.flatnonzero(texts >= 0)
             n += len(places)
             for k in range(0, len(places), BATCH_WORDS):
@@ -173,27 +201,59 @@ def _average(rows: pa.Table) -> pa.Table:
     return pa.table({"task": [task], "n": [float(np.sum(rows["n"]))], "weights": [mean.astype(np.float32).tobytes()]})
 
 
-def _score(weights: bytes, frequent: np.ndarray, order: np.ndarray):
+_PARTS = "row long, doc_id long, n_words long, log_likelihood double, word long, n long"
+
+
+def _score(weights: bytes, frequent: np.ndarray, order: np.ndarray, common: np.ndarray, log_counts: np.ndarray, log_totals: np.ndarray):
+    names = ["row", "doc_id", "n_words", "log_likelihood", "word", "n"]
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = _Network(_unpacked(weights))
+        """A row for each text, and one for each of its words whose count is still to be joined."""
+        network, next_row = _Network(_unpacked(weights)), TaskContext.get().partitionId() << 40
         for part in slices(batches, "text"):
-            tokens, texts = _tokens(part["text"], frequent, order)
+            size = part.num_rows
+            tokens, texts, words = _tokens(part["text"], frequent, order)
             places = np.flatnonzero(texts >= 0)
             chunks = [network.log_probabilities(tokens, places[k : k + BATCH_WORDS]) for k in range(0, len(places), BATCH_WORDS)]
             found = np.concatenate([np.zeros(0), *chunks])
-            sums = np.bincount(texts[places], found, part.num_rows).astype(float)
-            counts = np.bincount(texts[places], minlength=part.num_rows)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(counts), pa.array(sums)], ["doc_id", "n_words", "log_likelihood"])
+            texts, groups = texts[places], tokens[places] - FREQUENT_WORDS
+            counts = np.bincount(texts, minlength=size)
+            grouped = np.flatnonzero(groups >= 0)
+            at, known = _find(words[grouped], common)
+            found[grouped] -= log_totals[groups[grouped]]
+            found[grouped[known]] += log_counts[at[known]]
+            sums = np.bincount(texts, found, size).astype(float)
+            rows = np.arange(next_row, next_row + size)
+            next_row += size
+            # No word is to be joined to these rows; a hash deals them out evenly.
+            spread = mix(rows.astype(np.uint64)).view(np.int64)
+            columns = [pa.array(rows), part["doc_id"], pa.array(counts), pa.array(sums), pa.array(spread), pa.array(np.zeros(size, int))]
+            yield pa.RecordBatch.from_arrays(columns, names)
+            others = grouped[~known]
+            rare = pa.table({"row": rows[texts[others]], "word": words[others]}).group_by(["row", "word"]).aggregate([([], "count_all")])
+            nothing, zeros = pa.nulls(len(rare), pa.int64()), pa.array(np.zeros(len(rare)))
+            yield from pa.table([rare["row"], nothing, nothing, zeros, rare["word"], rare["count_all"]], names).to_batches()
 
     return score
 
 
-def train(documents: DataFrame) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """The weights, the frequent words' sorted hashes and their tokens, from all texts of ``documents``."""
+def train(documents: DataFrame) -> Model:
+    """Counts of all words and the network's weights, from all texts of ``documents``."""
     texts = documents.select("text").where("text is not null")
-    counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = [row.word for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
-    frequent, order = np.sort(np.array(top, np.int64)), np.argsort(np.array(top, np.int64))
+    counts = texts.mapInArrow(_count_words, "word long, ending long, n long")
+    counts = staged(counts.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "word_counts")
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    words = np.array([row.word for row in top], np.int64)
+    frequent, order = np.sort(words), np.argsort(words)
+    totals = np.ones(GROUPS)
+    for row in counts.groupBy("ending").agg(F.sum("n").alias("n")).collect():
+        totals[row.ending] += row.n
+    least = max(COMMON_SHARE * (totals.sum() - GROUPS), 2)
+    for row in top:
+        totals[row.ending] -= row.n
+    common = counts.where(F.col("n") >= least).select("word", "n").toArrow().sort_by("word")
+    common = common.filter(pa.array(~_find(common["word"].to_numpy(), frequent)[1]))
+    others = counts.where((F.col("n") > 1) & (F.col("n") < least)).select("word", F.ln("n").alias("log_count"))
     weights = _packed(initial_weights())
     schema = "task long, n double, weights binary"
     for _ in range(ROUNDS):
@@ -203,18 +263,28 @@ def train(documents: DataFrame) -> tuple[bytes, np.ndarray, np.ndarray]:
             learned = staged(groups.applyInArrow(_average, schema), "averaged_weights")
         row = learned.first()
         weights = row.weights if row else weights
-    return bytes(weights), frequent, order
+    return Model(bytes(weights), frequent, order, common["word"].to_numpy(), np.log(common["n"].to_numpy()), np.log(totals), others)
 
 
-def score_documents(documents: DataFrame, model: tuple[bytes, np.ndarray, np.ndarray] | None = None) -> DataFrame:
+def score_documents(documents: DataFrame, model: Model | None = None) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` for each row of ``documents`` (doc_id, text).
 
     Without a ``model`` (see ``train``), one is trained on the same documents.
+    A word that the model's corpus doesn't have counts as if it occurred once.
     Null and blank texts have no words, a sum of 0 and a null mean. Repeated
     rows and rows without doc_id are scored like others.
     """
-    scored = documents.select("doc_id", "text").mapInArrow(
-        _score(*(model or train(documents))), "doc_id long, n_words long, log_likelihood double"
+    *known, others = model or train(documents)
+    parts = documents.select("doc_id", "text").mapInArrow(_score(*known), _PARTS)
+    scored = (
+        parts.join(others, "word", "left")
+        .groupBy("row")
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            F.max("n_words").alias("n_words"),
+            F.sum(F.expr("log_likelihood + n * coalesce(log_count, 0)")).alias("log_likelihood"),
+        )
+        .drop("row")
     )
     return scored.withColumn("mean_log_likelihood", F.expr("log_likelihood / nullif(n_words, 0)"))
 

@@ -7,6 +7,7 @@ from collections import Counter
 from math import log
 
 import numpy as np
+import pytest
 
 from picsift.llm import lm_scoring
 
@@ -39,6 +40,19 @@ def test_unseen_text_is_predicted_better_than_by_word_counts(spark):
     assert by_id[4].mean_log_likelihood is None
 
 
+@pytest.mark.parametrize("common_share", [lm_scoring.COMMON_SHARE, 1.0])
+def test_words_of_a_group_differ_by_their_counts(spark, monkeypatch, common_share):
+    monkeypatch.setattr(lm_scoring, "COMMON_SHARE", common_share)
+    frequent = " ".join(f"f{i}" for i in range(lm_scoring.FREQUENT_WORDS))
+    texts = [frequent] * 30 + ["f1 walking f2"] * 20 + ["f1 wolking f2"] * 4
+    model = lm_scoring.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = [(i, f"f1 {word} f2 {word}") for i, word in enumerate(["walking", "wolking", "welking"])]
+    got = lm_scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    walking, wolking, welking = (r.log_likelihood for r in sorted(got, key=lambda r: r.doc_id))
+    assert walking - wolking == pytest.approx(2 * log(5))
+    assert wolking - welking == pytest.approx(2 * log(4))
+
+
 def test_probabilities_sum_to_one():
     network = lm_scoring._Network(lm_scoring.initial_weights())
     tokens = np.array([[5, 9, word, 7, 1000] for word in range(lm_scoring.EDGE)]).ravel()
