@@ -2,8 +2,8 @@
 
 Each text is reduced to a few counts in one scan. Rows with the same language
 and source form a cell, and a minimum-covariance-determinant (MCD) estimate
-of each cell's centre and spread is fitted to the tightest part of its rows,
-so that junk doesn't widen what counts as normal. A row whose Mahalanobis
+of each cell's centre and spread is fitted to the tightest half of its rows,
+so that junk doesn't widen what counts as normal while most rows are clean. A row whose Mahalanobis
 distance from its cell's centre is too large is rejected.
 
 All of it is DataFrame expressions and partial aggregates. A cell with a
@@ -32,12 +32,14 @@ FEATURES = {
 }
 #: Share of a cell's rows that an estimate is fitted to, and what the variances of that
 #: share are multiplied by to state those of all rows (for normal data with four features).
-CORE_SHARE, CORE_FACTOR = 0.75, 1.49
+CORE_SHARE, CORE_FACTOR = 0.5, 2.11
+#: The variances of a core of k rows are raised by this / k besides, since few rows understate them.
+FEW_ROWS = 30
 #: Squared distance beyond which a row is an outlier: a chance of 4e-8 for normal data.
 MAX_DISTANCE = 40.0
 REFITS = 3
-#: Cells with fewer rows share one estimate per language.
-MIN_CELL_ROWS = 200
+#: Cells with fewer rows, too few for four features, share one estimate per language.
+MIN_CELL_ROWS = 20
 
 #: Up to so many repeated windows are looked up in a list; more are found by sorting positions.
 _FEW = 32
@@ -108,17 +110,18 @@ def _distance(estimate: str = "e") -> Column:
     return sum((x * x for x in scaled[1:]), scaled[0] * scaled[0])
 
 
-def _estimates(rows: DataFrame, factor: float) -> DataFrame:
+def _estimates(rows: DataFrame) -> DataFrame:
     """Mean vector and Cholesky root of the covariance matrix of each cell."""
     names, floors = list(FEATURES), [floor for _, floor in FEATURES.values()]
     n = len(names)
     moments = rows.groupBy("cell").agg(
+        (CORE_FACTOR * (1 + FEW_ROWS / F.count("*"))).alias("factor"),
         *(F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)),
         *(F.covar_pop(names[i], names[j]).alias(f"cov_{i}{j}") for i in range(n) for j in range(i + 1)),
     )
     for i in range(n):
         for j in range(i + 1):
-            rest = factor * F.col(f"cov_{i}{j}") + (floors[i] ** 2 if i == j else 0.0)
+            rest = F.col("factor") * F.col(f"cov_{i}{j}") + (floors[i] ** 2 if i == j else 0.0)
             for k in range(j):
                 rest = rest - F.col(f"root_{i}{k}") * F.col(f"root_{j}{k}")
             moments = moments.withColumn(f"root_{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"root_{j}{j}"))
@@ -127,20 +130,28 @@ def _estimates(rows: DataFrame, factor: float) -> DataFrame:
 
 def _robust_estimates(rows: DataFrame) -> DataFrame:
     """The MCD estimate of each cell: refit to the rows nearest to the last estimate, a few times."""
-    middle = rows.groupBy("cell").agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in FEATURES)
-    )
-    start = [F.col(name)[1].alias(f"mean_{i}") for i, name in enumerate(FEATURES)]
+    steps = [k / 20 for k in range(21)]
+    ranks = rows.groupBy("cell").agg(*(F.percentile_approx(name, steps, 1000).alias(name) for name in FEATURES))
+    # The shortest range that holds half of the values: its width, and its middle.
+    halves = {
+        name: F.array_min(F.array(*(
+            F.struct((F.col(name)[k + 10] - F.col(name)[k]).alias("width"), ((F.col(name)[k + 10] + F.col(name)[k]) / 2).alias("middle"))
+            for k in range(11)
+        ))).alias(name)
+        for name in FEATURES
+    }
+    middle = ranks.select("cell", *halves.values())
+    start = [F.col(name)["middle"].alias(f"mean_{i}") for i, name in enumerate(FEATURES)]
     for i, (name, (_, floor)) in enumerate(FEATURES.items()):
-        # For normal data the quartiles lie 1.35 standard deviations apart.
-        spread = F.greatest((F.col(name)[2] - F.col(name)[0]) / 1.35, F.lit(floor))
+        # For normal data it is 1.35 standard deviations wide.
+        spread = F.greatest(F.col(name)["width"] / 1.35, F.lit(floor))
         start += [(spread if i == j else F.lit(0.0)).alias(f"root_{i}{j}") for j in range(i + 1)]
     estimates = middle.select("cell", *start)
     for _ in range(REFITS):
         near = rows.join(estimates.alias("e"), "cell").select(rows["*"], _distance().alias("distance"))
         limits = near.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
         core = near.join(limits, "cell").where(F.col("distance") <= F.col("limit"))
-        estimates = staged(_estimates(core, CORE_FACTOR), "estimates")
+        estimates = staged(_estimates(core), "estimates")
     return estimates
 
 

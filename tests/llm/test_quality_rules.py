@@ -45,5 +45,18 @@ def test_counts_and_verdicts(spark):
         assert row.base_failed == ((row.doc_id or 0) >= failed)
 
 
+def test_junk_with_a_third_of_a_cell_is_rejected_at_each_size(spark):
+    source = random.Random(7)
+    copied = re.sub(" ", " ### ", prose(source, 80))
+    rows = []
+    for name, clean in (("small", 20), ("large", 400)):
+        rows += [(1, prose(source, source.randint(50, 300)), "en", name, "x") for _ in range(clean)]
+        rows += [(0, copied, "en", name, "x")] * (clean // 2)
+    # Texts of another source in which these signs are usual.
+    rows += [(1, re.sub(" ", " ### ", prose(source, source.randint(60, 90))), "en", "signs", "x") for _ in range(60)]
+    got = quality_rules.quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [row for row in got if row.kept != bool(row.doc_id)] == []
+
+
 def test_empty_table(spark):
     assert quality_rules.quality_verdicts(spark.createDataFrame([], SCHEMA)).count() == 0
