@@ -1,7 +1,8 @@
 """Image format and pixel size from the first bytes of a body.
 
-Everything is a native expression over the hex text of the bytes, so the
-profile runs inside the JVM with no Python worker and no image codec.  This
+The profile is a native expression over the hex text of the bytes, so it
+runs inside the JVM with no Python worker and no image codec.  Only
+``jpeg_size``, for whole bodies, walks the bytes in Python.  This
 reads the header only: a truncated file still reports the size its header
 states, and orientation tags are not applied.
 
@@ -21,8 +22,10 @@ format is not one of these.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Leading bytes (hex) that identify each format.
 JPEG_MAGIC = "FFD8"
@@ -132,3 +135,24 @@ def raw_height(hx: Column, fmt: Column, sof: Column) -> Column:
 def checked_side(side: Column, other: Column) -> Column:
     """The side as int when both sides are positive and fit an int, else null."""
     return F.when((side > 0) & (other > 0) & other.try_cast("int").isNotNull(), side).try_cast("int")
+
+
+def _frame_size(body: bytes) -> dict[str, int] | None:
+    """Width and height from the first start-of-frame marker, by the rules above."""
+    p = 2
+    while p + 4 <= len(body) and body[p] == 0xFF:
+        if 0xC0 <= body[p + 1] <= 0xC3:
+            height, width = (int.from_bytes(body[p + k : p + k + 2], "big") for k in (5, 7))
+            return {"width": width, "height": height} if p + 9 <= len(body) and width and height else None
+        length = int.from_bytes(body[p + 2 : p + 4], "big")
+        if length < 2:
+            return None
+        p += 2 + length
+    return None
+
+
+@F.arrow_udf(T.StructType().add("width", T.IntegerType()).add("height", T.IntegerType()))
+def jpeg_size(bodies: pa.Array) -> pa.Array:
+    """Width and height of whole JPEG bodies, however far behind the start their frame header is."""
+    sizes = [_frame_size(body.as_py()) if body.is_valid else None for body in bodies]
+    return pa.array(sizes, pa.struct([("width", pa.int32()), ("height", pa.int32())]))
