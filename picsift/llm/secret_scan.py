@@ -5,7 +5,8 @@ an assignment is read as source or configuration: name-literal pairs are
 taken from it in whatever syntax (``name = "x"``, ``"name": "x"``,
 ``name: x``, ``name := x``), names that stand for another name's literal are
 followed, and each literal is scored by the most sensitive name that it
-reaches and by how random it looks.
+reaches and by how random it looks. A name that often stands for other things
+needs a literal that looks generated.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,10 +41,19 @@ SENSITIVE = {
 }
 #: A literal is reported from this product of sensitivity and bits of entropy, and from this length.
 MIN_SCORE, MIN_LITERAL = 2.5, 8
+#: Any sensitive name's literal is reported too if it has this part of the entropy of random characters.
+MIN_RANDOM = 0.85
+#: Names, versions, dates and the like: words that may end in digits, and numbers.
+_WORDS = re.compile(r"(?:(?:[A-Za-z]+\d{0,4}|\d+)(?:[\W_]+|\Z))+")
+_ALPHABETS = ((r"[0-9]", 10), (r"[a-f]", 6), (r"[A-F]", 6), (r"[g-z]", 20), (r"[G-Z]", 20), (r"[^0-9A-Za-z]", 2))
 _PLACEHOLDER = re.compile(r"[$%{<]|example|changeme|placeholder|your[_-]|x{4}|\*{3}|(.)\1*\Z", re.IGNORECASE)
 
 _PAIR = re.compile(
-    r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]{0,2}[ \t]*+(?:=>|:=|[:=])[ \t]*+"""
+    r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]{0,2}"""
+    # The type of a declaration: "name: type = literal", or "name type = literal" in Go.
+    r"""(?:(?:[?!]?[ \t]*+:[ \t]*+&?(?:'\w+[ \t]+)?[\w.<>\[\]*?]+(?:[ \t]*\|[ \t]*[\w.\[\]]+)*"""
+    r"""|[ \t]++\*?(?:string|\[\]byte))(?=[ \t]*=[ \t]*["']))?"""
+    r"""[ \t]*+(?:=>|:=|[:=])[ \t]*+"""
     r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"',;(){}\[\]]++))"""
 )
 
@@ -61,6 +72,21 @@ def _entropy(text: str) -> float:
     return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
 
 
+@cache
+def _random_entropy(length: int, alphabet: int) -> float:
+    """Expected bits per character of so many random characters of an alphabet."""
+    p = 1 / alphabet
+    terms = (math.comb(length, k) * p**k * (1 - p) ** (length - k) * k * math.log2(k) for k in range(2, length + 1))
+    return math.log2(length) - alphabet / length * sum(terms)
+
+
+def _looks_generated(text: str) -> bool:
+    """Whether characters are as mixed as random ones of the same kinds and number."""
+    text = text[:128]
+    alphabet = sum(size for kind, size in _ALPHABETS if re.search(kind, text))
+    return not _WORDS.fullmatch(text) and _entropy(text) >= MIN_RANDOM * _random_entropy(len(text), alphabet)
+
+
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
     """Start and end of each literal in ``text`` that a sensitive name gets, directly or through other names."""
     literals: dict[tuple[int, int], float] = {}
@@ -92,7 +118,7 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
         and end - start >= MIN_LITERAL
         and not re.search(r"\s", text[start:end])
         and not _PLACEHOLDER.match(text[start:end])
-        and weight * _entropy(text[start:end]) >= MIN_SCORE
+        and (weight * _entropy(text[start:end]) >= MIN_SCORE or _looks_generated(text[start:end]))
     ]
 
 
