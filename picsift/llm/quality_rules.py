@@ -24,11 +24,12 @@ MAX_REPEAT_PERCENT = 50
 
 #: Each feature, and the least standard deviation that it is taken to have: most clean
 #: texts have no symbols or repeats at all, and a few of them are no reason to reject one.
+#: Each is small enough that its feature alone can reject a text.
 FEATURES = {
     "log_word_length": ("ln(word_chars / n_words)", 0.05),
     "symbol_rate": ("sqrt(n_symbols / n_words)", 0.05),
-    "line_repeats": ("sqrt(n_dup_lines / n_words)", 0.1),
-    "word_repeats": ("sqrt(n_repeat_words / n_words)", 0.15),
+    "line_repeats": ("sqrt(n_dup_lines / n_words)", 0.06),
+    "word_repeats": ("sqrt(n_repeat_words / n_words)", 0.08),
 }
 #: Share of a cell's rows that an estimate is fitted to, and what the variances of that
 #: share are multiplied by to state those of all rows (for normal data with four features).

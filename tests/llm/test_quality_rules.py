@@ -58,5 +58,16 @@ def test_junk_with_a_third_of_a_cell_is_rejected_at_each_size(spark):
     assert [row for row in got if row.kept != bool(row.doc_id)] == []
 
 
+def test_repetition_alone_can_reject(spark):
+    source = random.Random(8)
+    texts = [prose(source, source.randint(50, 300)) for _ in range(200)]
+    again, once = prose(source, 45), prose(source, 110)
+    few = prose(source, 4)
+    texts += [f"{few} {once} {few}", f"{again} {once} {again}"]
+    rows = [(i, text, "en", "a", "x") for i, text in enumerate(texts)]
+    got = quality_rules.quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(row.doc_id, row.base_failed) for row in got if not row.kept] == [(201, False)]
+
+
 def test_empty_table(spark):
     assert quality_rules.quality_verdicts(spark.createDataFrame([], SCHEMA)).count() == 0
