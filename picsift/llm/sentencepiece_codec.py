@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from picsift.llm.staging import table
-from picsift.llm.text_arrays import byte_values, range_sums, shifted, text_bytes
+from picsift.llm.text_arrays import byte_values, join_ranges, range_sums, shifted, text_bytes
 
 #: Stands for a space in pieces.
 SPACE_MARK = "▁"
@@ -42,12 +42,6 @@ MAX_KNOWN = 300_000
 _START, _UNKNOWN = -1, -2
 
 
-def join_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """values[start:start + length] of all ranges in a row."""
-    before = np.cumsum(lengths) - lengths
-    return values[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
-
-
 @dataclass
 class Vocabulary:
     """A model's pieces as arrays by id. Pieces that text can't give (control, bytes) have no ``key``."""
