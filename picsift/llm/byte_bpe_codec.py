@@ -231,7 +231,8 @@ def encoder(vocabulary_file: str):
         vocabulary = vocabulary_of(vocabulary_file)
         return pa.array([vocabulary.encode(text.as_py() or "") for text in texts], pa.binary())
 
-    return encode
+    # So marked, a query that uses the ids twice encodes once.
+    return encode.asNondeterministic()
 
 
 def decoder(vocabulary_file: str):

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from picsift.llm.staging import table
-from picsift.llm.text_arrays import byte_values, join_ranges, range_sums, shifted, text_bytes
+from picsift.llm.text_arrays import byte_values, join_ranges, mix, range_sums, shifted, text_bytes
 
 #: Stands for a space in pieces.
 SPACE_MARK = "▁"
@@ -39,6 +39,9 @@ SLICE_BYTES = 4 << 20
 #: Different words that a worker remembers the ids of.
 MAX_KNOWN = 300_000
 
+#: Pairs of pieces whose test a worker remembers: two to this power.
+ANSWER_BITS = 20
+
 _START, _UNKNOWN = -1, -2
 
 
@@ -154,16 +157,36 @@ class Vocabulary:
         found[maybe[hit]] = ids[at[hit]]
         return found
 
+    @cached_property
+    def _answers(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of pieces that were tested, each at a place given by its hash, and the answers."""
+        return np.full(1 << ANSWER_BITS, -1, np.int64), np.zeros(1 << ANSWER_BITS, bool)
+
     def can_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether two pieces, merged side by side, never join across their boundary.
+        """Whether two pieces, merged side by side, never join across their boundary; what isn't a piece never joins."""
+        pairs, answers = self._answers
+        fits = np.ones(len(left), bool)
+        rows = np.flatnonzero((left >= 0) & (right >= 0))
+        pair = left[rows].astype(np.int64) << 32 | right[rows]
+        place = (mix(pair.view(np.uint64)) >> np.uint64(64 - ANSWER_BITS)).view(np.int64)
+        fits[rows] = answers[place]
+        new = np.flatnonzero(pairs[place] != pair)
+        if len(new):
+            tested, which = np.unique(pair[new], return_inverse=True)
+            answer = self._never_join((tested >> 32).astype(np.int32), tested.astype(np.int32))[which]
+            pairs[place[new]], answers[place[new]] = pair[new], answer
+            fits[rows[new]] = answer
+        return fits
+
+    def _never_join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each two pieces stay apart when their text is merged.
 
         Time is run backwards: of the two pieces at the boundary, the one
         merged later is split, and what then touched could have joined if that
         had been the better merge. Of equal merges the left one comes first.
         """
         fits = np.ones(len(left), bool)
-        rows = np.flatnonzero((left >= 0) & (right >= 0))
-        x, y = left[rows], right[rows]
+        rows, x, y = np.arange(len(left)), left, right
         limit = np.full(len(rows), -np.inf, np.float32)
         left_first = np.zeros(len(rows), bool)
         while len(rows):
@@ -206,19 +229,28 @@ class Vocabulary:
         return self._trace(data, marks, last, back)
 
     def _trace(self, data: np.ndarray, marks: np.ndarray, last: np.ndarray, back: np.ndarray) -> list[bytes]:
-        """Follow the back pointers; a character without a piece gives its bytes' ids."""
-        found = []
-        for row, (pieces, starts) in enumerate(zip(last.tolist(), back.tolist())):
-            at, ids = len(pieces) - 1, []
-            while at:
-                if pieces[at] >= 0:
-                    ids.append(pieces[at])
-                else:
-                    ids += self.byte_ids[data[marks[row, starts[at]] : marks[row, at]]].tolist()[::-1]
-                at = starts[at]
-            found.append(np.array(ids[::-1], np.int32).tobytes())
+        """Follow the back pointers of all words together; a character without a piece gives its bytes' ids."""
+        rows, at = np.arange(len(last)), np.full(len(last), last.shape[1] - 1)
+        steps = []
+        while at.any():
+            steps.append(last[rows, at])
+            at = back[rows, at]
+        ids = np.stack(steps[::-1], axis=1)
+        ends = np.cumsum((ids != _START).sum(axis=1)) * 4
+        flat = ids[ids != _START].tobytes()
+        found = [flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        for row in np.flatnonzero((ids == _UNKNOWN).any(axis=1)):
+            found[row] = np.array(self._with_bytes(data, marks[row], last[row], back[row]), np.int32).tobytes()
         return found
 
+    def _with_bytes(self, data: np.ndarray, marks: np.ndarray, last: np.ndarray, back: np.ndarray) -> list[int]:
+        at, ids = len(last) - 1, []
+        while at:
+            start = back[at]
+            ids += [last[at]] if last[at] >= 0 else self.byte_ids[data[marks[start] : marks[at]]].tolist()[::-1]
+            at = start
+        return ids[::-1]
+
 
 _known: dict[int, bytes] = {}
 
@@ -292,7 +324,8 @@ def encoder(spark: SparkSession, vocabulary: Vocabulary):
             lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
         return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 
-    return encode
+    # So marked, a query that uses the ids twice encodes once.
+    return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, vocabulary: Vocabulary):
