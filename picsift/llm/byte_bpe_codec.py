@@ -219,20 +219,28 @@ def vocabulary_of(vocabulary_file: str) -> Vocabulary:
     return Vocabulary(vocabulary_file)
 
 
+def _encode_all(texts: pa.Array, vocabulary_file: str) -> pa.Array:
+    vocabulary = vocabulary_of(vocabulary_file)
+    return pa.array([vocabulary.encode(text.as_py() or "") for text in texts], pa.binary())
+
+
+def _decode_all(column: pa.Array, vocabulary_file: str) -> pa.Array:
+    vocabulary = vocabulary_of(vocabulary_file)
+    texts = []
+    for ids in column:
+        ids = ids.as_py()
+        data = None if ids is None else vocabulary.token_bytes(np.frombuffer(ids, "<u4").astype(np.int64))[0]
+        texts.append(None if data is None else data.tobytes().decode("utf-8", "replace"))
+    return pa.array(texts, pa.string())
+
+
 def encoder(vocabulary_file: str):
     """A function from a text column to its ids.
 
     The ids are binary, little-endian unsigned 32-bit integers; null and
     empty texts have none. The file must lie at the same path on all workers.
     """
-
-    @F.arrow_udf(T.BinaryType())
-    def encode(texts: pa.Array) -> pa.Array:
-        vocabulary = vocabulary_of(vocabulary_file)
-        return pa.array([vocabulary.encode(text.as_py() or "") for text in texts], pa.binary())
-
-    # So marked, a query that uses the ids twice encodes once.
-    return encode.asNondeterministic()
+    return F.arrow_udf(lambda texts: _encode_all(texts, vocabulary_file), T.BinaryType())
 
 
 def decoder(vocabulary_file: str):
@@ -240,18 +248,18 @@ def decoder(vocabulary_file: str):
 
     Null gives null. Bytes that are no UTF-8 give U+FFFD, and special tokens their names.
     """
+    return F.arrow_udf(lambda ids: _decode_all(ids, vocabulary_file), T.StringType())
+
+
+def round_trip(vocabulary_file: str):
+    """A function from a text column to ``ids`` and the ``text`` decoded from them, made in one pass."""
 
-    @F.arrow_udf(T.StringType())
-    def decode(column: pa.Array) -> pa.Array:
-        vocabulary = vocabulary_of(vocabulary_file)
-        texts = []
-        for ids in column:
-            ids = ids.as_py()
-            data = None if ids is None else vocabulary.token_bytes(np.frombuffer(ids, "<u4").astype(np.int64))[0]
-            texts.append(None if data is None else data.tobytes().decode("utf-8", "replace"))
-        return pa.array(texts, pa.string())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode_all(texts, vocabulary_file)
+        return pa.StructArray.from_arrays([ids, _decode_all(ids, vocabulary_file)], ["ids", "text"])
 
-    return decode
+    # So marked, a query that uses several fields runs it once.
+    return F.arrow_udf(both, "ids binary, text string").asNondeterministic()
 
 
 def encode_documents(documents: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -268,10 +276,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     The vocabulary is ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR.
     """
     vocabulary_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = encode_documents(table(spark, folder, "documents").select("doc_id", "text"), vocabulary_file)
-    return encoded.select(
+    coded = table(spark, folder, "documents").select("doc_id", round_trip(vocabulary_file)("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decoder(vocabulary_file)("token_ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )

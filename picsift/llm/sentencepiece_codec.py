@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,8 @@ SPACE_MARK = "▁"
 #: Words of more characters are rare; they are merged one by one.
 MAX_BATCHED = 24
 SLICE_BYTES = 4 << 20
+#: Words that are segmented together.
+MAX_TOGETHER = 16384
 #: Different words that a worker remembers the ids of.
 MAX_KNOWN = 300_000
 
@@ -282,10 +284,12 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, n
             spans = zip(starts[first[new[group]]], ends[first[new[group]]])
             ids = [np.array(vocabulary.merge(data[a:b].tobytes().decode())[0], np.int32).tobytes() for a, b in spans]
         else:
-            # Only the words' own bytes, so that each group takes time for its own size.
-            sizes = marks[:, -1] - marks[:, 0]
-            own = join_ranges(data, marks[:, 0], sizes)
-            ids = vocabulary.segment(own, marks - marks[:, :1] + (np.cumsum(sizes) - sizes)[:, None])
+            ids = []
+            for few in (marks[at : at + MAX_TOGETHER] for at in range(0, len(marks), MAX_TOGETHER)):
+                # Only the words' own bytes, so that each group takes time for its own size.
+                sizes = few[:, -1] - few[:, 0]
+                own = join_ranges(data, few[:, 0], sizes)
+                ids += vocabulary.segment(own, few - few[:, :1] + (np.cumsum(sizes) - sizes)[:, None])
         _known.update(zip((keys[i] for i in new[group]), ids))
 
     by_word = [_known[key] for key in keys]
@@ -312,37 +316,46 @@ def _parts(array: pa.Array, sizes: np.ndarray, limit: int) -> Iterator[pa.Array]
     return (array.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
+def _encode_all(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    lists = []
+    for part in _parts(texts, np.asarray(pc.fill_null(pc.binary_length(texts), 0)), SLICE_BYTES):
+        ids, offsets = encode_texts(vocabulary, part)
+        lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
+    return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+
+
+def _decode_all(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    texts: list[str | None] = []
+    for part in _parts(lists, np.asarray(pc.fill_null(pc.list_value_length(lists), 0)), SLICE_BYTES // 2):
+        filled = pc.if_else(part.is_valid(), part, pa.scalar([], part.type))
+        offsets = np.asarray(filled.offsets) - filled.offsets[0].as_py()
+        decoded = decode_ids(vocabulary, np.asarray(filled.flatten()), offsets)
+        texts += [text.decode("utf-8", "replace") if ok else None for text, ok in zip(decoded, part.is_valid().to_pylist())]
+    return pa.array(texts, pa.string())
+
+
 def encoder(spark: SparkSession, vocabulary: Vocabulary):
     """A function from a text column to its ids (array of int); null and empty texts have none."""
     shared = spark.sparkContext.broadcast(vocabulary.prepared())
-
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
-        lists = []
-        for part in _parts(texts, np.asarray(pc.fill_null(pc.binary_length(texts), 0)), SLICE_BYTES):
-            ids, offsets = encode_texts(shared.value, part)
-            lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
-        return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
-
-    # So marked, a query that uses the ids twice encodes once.
-    return encode.asNondeterministic()
+    return F.arrow_udf(lambda texts: _encode_all(shared.value, texts), T.ArrayType(T.IntegerType()))
 
 
 def decoder(spark: SparkSession, vocabulary: Vocabulary):
     """A function from a column of ids to its text; null gives null, and bytes that are no UTF-8 give U+FFFD."""
     shared = spark.sparkContext.broadcast(vocabulary.prepared())
+    return F.arrow_udf(lambda lists: _decode_all(shared.value, lists), T.StringType())
+
+
+def round_trip(spark: SparkSession, vocabulary: Vocabulary):
+    """A function from a text column to ``ids`` and the ``text`` decoded from them, made in one pass."""
+    shared = spark.sparkContext.broadcast(vocabulary.prepared())
 
-    @F.arrow_udf(T.StringType())
-    def decode(lists: pa.Array) -> pa.Array:
-        texts: list[str | None] = []
-        for part in _parts(lists, np.asarray(pc.fill_null(pc.list_value_length(lists), 0)), SLICE_BYTES // 2):
-            filled = pc.if_else(part.is_valid(), part, pa.scalar([], part.type))
-            offsets = np.asarray(filled.offsets) - filled.offsets[0].as_py()
-            decoded = decode_ids(shared.value, np.asarray(filled.flatten()), offsets)
-            texts += [text.decode("utf-8", "replace") if ok else None for text, ok in zip(decoded, part.is_valid().to_pylist())]
-        return pa.array(texts, pa.string())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode_all(shared.value, texts)
+        return pa.StructArray.from_arrays([ids, _decode_all(shared.value, ids)], ["ids", "text"])
 
-    return decode
+    # So marked, a query that uses several fields runs it once.
+    return F.arrow_udf(both, "ids array<int>, text string").asNondeterministic()
 
 
 def encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
@@ -351,7 +364,10 @@ def encoded_documents(spark: SparkSession, folder: str, model_file: str | None =
     The model is ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR unless another is given.
     """
     vocabulary = Vocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encode, decode = encoder(spark, vocabulary), decoder(spark, vocabulary)
-    encoded = table(spark, folder, "documents").select("doc_id", encode("text").alias("ids"))
-    text: Column = decode("ids")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2(text, 256).alias("decoded_sha256"))
+    coded = table(spark, folder, "documents").select("doc_id", round_trip(spark, vocabulary)("text").alias("coded"))
+    return coded.select(
+        "doc_id",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        "coded.ids",
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
+    )
