@@ -257,8 +257,30 @@ class Vocabulary:
 _known: dict[int, bytes] = {}
 
 
-def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' ids in a row, and where each text's ids start and the last ones end; null and empty texts have none."""
+def segment_words(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """The ids of the words data[start:end], as bytes: groups of positions in ``starts`` and their words' ids."""
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    from_char = np.searchsorted(characters, starts)
+    n_chars = np.searchsorted(characters, ends) - from_char
+    for length in np.unique(n_chars):
+        group = np.flatnonzero(n_chars == length)
+        if length > MAX_BATCHED:
+            words = (data[a:b].tobytes().decode() for a, b in zip(starts[group], ends[group]))
+            yield group, [np.array(vocabulary.merge(word)[0], np.int32).tobytes() for word in words]
+            continue
+        for few in (group[at : at + MAX_TOGETHER] for at in range(0, len(group), MAX_TOGETHER)):
+            marks = characters[from_char[few][:, None] + np.arange(length + 1)]
+            # Only the words' own bytes, so that each group takes time for its own size.
+            sizes = marks[:, -1] - marks[:, 0]
+            own = join_ranges(data, marks[:, 0], sizes)
+            yield few, vocabulary.segment(own, marks - marks[:, :1] + (np.cumsum(sizes) - sizes)[:, None])
+
+
+def encode_texts(vocabulary: Vocabulary, texts: pa.Array, segment=segment_words) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' ids in a row, and where each text's ids start and the last ones end; null and empty texts have none.
+
+    ``segment`` gives the ids of words that weren't met before, as ``segment_words`` does.
+    """
     texts = pc.replace_substring(pc.fill_null(texts, ""), SPACE_MARK, " ")
     texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
     data, offsets = text_bytes(texts)
@@ -274,22 +296,7 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, n
         _known.clear()
     keys = words.tolist()
     new = np.array([i for i, key in enumerate(keys) if key not in _known], np.int64)
-    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-    from_char = np.searchsorted(characters, starts[first[new]])
-    n_chars = np.searchsorted(characters, ends[first[new]]) - from_char
-    for length in np.unique(n_chars):
-        group = np.flatnonzero(n_chars == length)
-        marks = characters[from_char[group][:, None] + np.arange(length + 1)] if length <= MAX_BATCHED else None
-        if marks is None:
-            spans = zip(starts[first[new[group]]], ends[first[new[group]]])
-            ids = [np.array(vocabulary.merge(data[a:b].tobytes().decode())[0], np.int32).tobytes() for a, b in spans]
-        else:
-            ids = []
-            for few in (marks[at : at + MAX_TOGETHER] for at in range(0, len(marks), MAX_TOGETHER)):
-                # Only the words' own bytes, so that each group takes time for its own size.
-                sizes = few[:, -1] - few[:, 0]
-                own = join_ranges(data, few[:, 0], sizes)
-                ids += vocabulary.segment(own, few - few[:, :1] + (np.cumsum(sizes) - sizes)[:, None])
+    for group, ids in segment(vocabulary, data, starts[first[new]], ends[first[new]]):
         _known.update(zip((keys[i] for i in new[group]), ids))
 
     by_word = [_known[key] for key in keys]

@@ -19,6 +19,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,8 +101,19 @@ def state_groups(ids: np.ndarray, sides: np.ndarray, groups: np.ndarray, docs: n
 
 
 @cache
-def _pieces(model_file: str) -> sentencepiece_codec.Vocabulary:
-    return sentencepiece_codec.Vocabulary.load(model_file).prepared()
+def _pieces(model_file: str):
+    """A SentencePiece model's vocabulary, and a function for ``encode_texts`` that has the library encode new words."""
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    vocabulary = sentencepiece_codec.Vocabulary.load(model_file)
+    space = [vocabulary.id_of[b" "]]
+
+    def segment(_, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+        # Each word begins with a space, which the library adds to all but empty texts.
+        words = [data[start:end].tobytes().decode() for start, end in zip((starts + 1).tolist(), ends.tolist())]
+        encoded = library.encode(words, num_threads=1)
+        yield np.arange(len(words)), [np.array(ids or space, np.int32).tobytes() for ids in encoded]
+
+    return vocabulary, segment
 
 
 def _covers(data: np.ndarray, offsets: np.ndarray, token_data: np.ndarray, token_offsets: np.ndarray) -> np.ndarray:
@@ -121,7 +133,7 @@ def _spans(lengths: np.ndarray, docs: np.ndarray, doc_starts: np.ndarray) -> tup
 
 def align_texts(texts: pa.Array, byte_file: str, piece_file: str) -> dict[str, list | pa.Array]:
     """The alignment of each text; the keys are columns of ALIGNED."""
-    a_vocabulary, b_vocabulary = byte_bpe_codec.vocabulary_of(byte_file), _pieces(piece_file)
+    a_vocabulary, (b_vocabulary, segment) = byte_bpe_codec.vocabulary_of(byte_file), _pieces(piece_file)
     n_docs = len(texts)
     texts = pc.fill_null(texts, "")
     spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
@@ -131,7 +143,7 @@ def align_texts(texts: pa.Array, byte_file: str, piece_file: str) -> dict[str, l
     a_ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.int64)
     a_offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
     a_data, a_at = a_vocabulary.token_bytes(a_ids)
-    b_ids, b_offsets = sentencepiece_codec.encode_texts(b_vocabulary, texts)
+    b_ids, b_offsets = sentencepiece_codec.encode_texts(b_vocabulary, texts, segment)
     b_ids = b_ids.astype(np.int64)
     b_at = np.concatenate(([0], np.cumsum(b_vocabulary.lengths[b_ids])))
     b_starts = np.cumsum(b_vocabulary.lengths) - b_vocabulary.lengths
