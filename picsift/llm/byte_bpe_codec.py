@@ -40,7 +40,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: Texts of more characters are split word by word, so that no list holds all their words.
 LONG_TEXT = 1 << 20
 #: Different words, and pairs of tokens, that a worker remembers.
-MAX_KNOWN = 400_000
+MAX_KNOWN = 200_000
 
 
 def byte_letters() -> list[str]:

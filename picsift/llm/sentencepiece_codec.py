@@ -39,7 +39,7 @@ SLICE_BYTES = 4 << 20
 #: Words that are segmented together.
 MAX_TOGETHER = 16384
 #: Different words that a worker remembers the ids of.
-MAX_KNOWN = 300_000
+MAX_KNOWN = 200_000
 
 #: Pairs of pieces whose test a worker remembers: two to this power.
 ANSWER_BITS = 20

@@ -86,13 +86,13 @@ def join_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return values[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about a megabyte of text; a longer text is a slice of its own."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of text; a longer text is a slice of its own."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), np.int64)
-        filled = np.cumsum(sizes) // SLICE_BYTES
+        filled = np.cumsum(sizes) // size
         cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)

@@ -30,6 +30,8 @@ from picsift.llm.text_arrays import join_ranges, slices, text_bytes
 
 #: Links of a group up to which its tokens are paired one by one; larger groups pair their different ids.
 SMALL_GROUP = 64
+#: Text that is aligned at once.
+SLICE_BYTES = 1 << 18
 #: Pairs that are counted most often are joined by broadcast; there can't be more of them than this.
 MAX_FREQUENT = 100_000
 
@@ -198,7 +200,7 @@ def align_documents(documents: DataFrame, byte_file: str, piece_file: str) -> Da
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             columns = align_texts(part["text"], byte_file, piece_file)
             rows = pa.array(range(row, row + len(part)), pa.int64())
             row += len(part)
