@@ -45,10 +45,11 @@ def ingest_attempts(fetch_log: DataFrame, base: str) -> None:
     checked = checked.withColumn("fetch_date", utc_date("fetched_at"))
     valid = checked.where(F.col("_reason").isNull()).drop("_reason")
     (
-        valid.hint("rebalance", "source", "fetch_date")
+        # A partition folder can't tell an empty source from none, so the column itself stays in the files.
+        valid.withColumn("of_source", F.col("source")).hint("rebalance", "of_source", "fetch_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy("source", "fetch_date")
+        .partitionBy("of_source", "fetch_date")
         .parquet(base + "/attempts")
     )
     bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")

@@ -108,9 +108,7 @@ def read_manifest_array(spark: SparkSession, path: str) -> DataFrame:
     )
     records = spark.read.schema(numbers).option("multiLine", "true").json(path)
     micros = (F.col("downloaded_at") * 1_000_000).cast("bigint")
-    return records.withColumn("downloaded_at", F.timestamp_micros(micros)).where(
-        F.coalesce(*[F.col(c).cast("string") for c in records.columns]).isNotNull()
-    )
+    return records.withColumn("downloaded_at", F.timestamp_micros(micros))
 
 
 def decoded_image_sizes(spark: SparkSession, root: str) -> DataFrame:

@@ -55,5 +55,8 @@ def test_manifest_array(spark, tmp_path):
     assert (first.source_url, first.title, first.source) == ('ü\n"', "", None)
     assert first.downloaded_at.replace(tzinfo=datetime.timezone.utc) == T0 + datetime.timedelta(microseconds=123456)
     assert second.filename == "a" and second.downloaded_at is None
+    path.write_text('[{}, {"filename": null}]')
+    assert len(read_manifest_array(spark, str(path)).collect()) == 2
     path.write_text("[]")
+    assert read_manifest_array(spark, str(path)).collect() == []
     assert read_manifest_array(spark, str(path)).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from picsift.plans import coco_jobs, fetch_jobs, ingest, search_jobs
 from picsift.schemas import MANIFEST_COLUMNS
@@ -27,6 +28,13 @@ def test_a_smaller_log_replaces_the_whole_table(spark, data_dir, tmp_path):
     assert kept == few.select("attempt_id").distinct().count()
 
 
+def test_empty_and_missing_sources_stay_apart(spark, data_dir, tmp_path):
+    log = read_table(spark, f"{data_dir}/sf0.001", "fetch_log").where("source = 'gallery' and source_url like 'http%'").limit(3)
+    ids = [r.attempt_id for r in log.select("attempt_id").distinct().collect()]
+    ingest.ingest_attempts(log.withColumn("source", F.when(F.col("attempt_id") == ids[0], "").otherwise(F.col("source"))), str(tmp_path))
+    assert {r.source for r in ingest.read_attempts(spark, str(tmp_path)).where(F.col("attempt_id") == ids[0]).collect()} == {""}
+
+
 def test_merged_manifest_is_a_whole_manifest(spark, data_dir, stored):
     root = f"{data_dir}/sf0.001"
     returned = fetch_jobs.manifest_upsert(spark, root)
