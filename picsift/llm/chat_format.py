@@ -33,6 +33,10 @@ PARTS = (
 _CONTROL_REST = r"(?=\||/?s>|/?INST\]|</?SYS>>)"
 
 
+#: Takes the place of what isn't text while texts are joined.
+_MARK = "\u0001"
+
+
 def escaped(text: Column) -> Column:
     """``text`` with a backslash inside each control string, one more where there are some already."""
     return F.regexp_replace(text, r"([<\[])(\\*)" + _CONTROL_REST, r"$1\\$2")
@@ -43,12 +47,6 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL_REST, r"$1$2")
 
 
-def text_parts(text: Column) -> Column:
-    """A plain text as a list of one text part; null reads as empty."""
-    part = F.struct(F.lit("text").alias("kind"), F.coalesce(text, F.lit("")).alias("text"))
-    return F.array(part).cast("array<struct<kind: string, text: string>>")
-
-
 def _with_attachment_fields(parts: Column) -> Column:
     return F.from_json(F.to_json(parts), PARTS)
 
@@ -61,6 +59,19 @@ def _is_text(part: Column) -> Column:
     return F.coalesce(part["kind"], F.lit("text")) == "text"
 
 
+def _content(parts: Column) -> Column:
+    """The parts in order: text escaped, all others as placeholders.
+
+    Neighbouring texts are joined first, so that no control string arises where
+    they meet. ``_MARK`` and a digit stand for other parts until then.
+    """
+    text = lambda part: F.replace(F.coalesce(part["text"], F.lit("")), F.lit(_MARK), F.lit(_MARK + "0"))
+    joined = F.array_join(F.transform(parts, lambda p: F.when(_is_text(p), text(p)).otherwise(_MARK + "1")), "")
+    placeholders = F.transform(F.filter(parts, lambda p: ~_is_text(p)), _placeholder)
+    texts = F.transform(F.split(escaped(joined), _MARK + "1"), lambda t: F.replace(t, F.lit(_MARK + "0"), F.lit(_MARK)))
+    return F.array_join(F.transform(texts, lambda t, i: F.concat(t, F.coalesce(F.get(placeholders, i), F.lit("")))), "")
+
+
 def _n_tokens(part: Column) -> Column:
     patches = F.ceil(part["width"] / IMAGE_PATCH) * F.ceil(part["height"] / IMAGE_PATCH)
     tokens = (
@@ -82,23 +93,23 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     Turns are ordered by ``turn``, null first, then by role and content, so
     that ties and repeated rows have one order; all rows stay. A null role or
     text is empty, a null part kind means text, and a kind without a size rule
-    takes no tokens. Rows without conv_id form one conversation. Other columns
-    are ignored.
+    takes no tokens. Each row without conv_id is a conversation of its own. Other
+    columns are ignored.
     """
-    if "parts" in turns.columns:
-        parts = F.coalesce(_with_attachment_fields(F.col("parts")), F.array().cast(PARTS))
-    else:
-        parts = text_parts(F.col("text"))
     has_attachments = "parts" in turns.columns
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts"))
-    visited = F.transform(
-        "parts", lambda p: F.when(_is_text(p), escaped(F.coalesce(p["text"], F.lit("")))).otherwise(_placeholder(p))
+    parts, content = F.lit(None), escaped(F.coalesce("text", F.lit(""))) if "text" in turns.columns else None
+    if has_attachments:
+        parts, content = F.coalesce(_with_attachment_fields(F.col("parts")), F.array().cast(PARTS)), _content(F.col("parts"))
+    apart = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
+    rows = turns.select(
+        "conv_id", apart.alias("apart"), "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts"),
+        *([] if has_attachments else ["text"]),
     )
-    rows = rows.withColumn("content", F.array_join(visited, ""))
+    rows = rows.withColumn("content", content)
     rows = rows.withColumn("head", F.concat(F.lit(START), escaped(F.col("role")), F.lit(SEPARATOR)))
     rows = rows.withColumn("length", F.length("head") + F.length("content") + len(END))
 
-    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")
+    in_order = Window.partitionBy("conv_id", "apart").orderBy("turn", "role", "content")
     rows = rows.withColumns(
         {
             "place": F.row_number().over(in_order) - 1,
@@ -119,7 +130,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         "end",
         attachments.alias("attachments"),
     )
-    grouped = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    grouped = rows.groupBy("conv_id", "apart").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     placed = F.flatten(
         F.transform(
             "turns",

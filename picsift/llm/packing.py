@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from picsift.llm.byte_bpe_codec import vocabulary_of
 from picsift.llm.staging import table
 from picsift.llm.text_arrays import slices
 
@@ -30,6 +32,8 @@ MAX_GAP = 1 / 16
 #: The class of the shortest pieces.
 LAST_CLASS = 64
 END_ID = 0
+#: tiktoken can't split white space of about a million characters; from this length on, another encoder does.
+LONG_BLANK = 100_000
 #: How texts are split before their bytes are merged; it belongs to the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -98,7 +102,13 @@ _NAMES = ["doc_id", "doc_tokens", "ids", "start", "length", "sequence_id", "offs
 
 def _pack(ranks_file: str):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks_file).encode_ordinary
+        encode_usual = _encoding(ranks_file).encode_ordinary
+
+        def encode(text: str) -> list[int]:
+            if len(text) < LONG_BLANK or all(len(blank[0]) < LONG_BLANK for blank in re.finditer(r"\s+", text)):
+                return encode_usual(text)
+            return np.frombuffer(vocabulary_of(os.path.splitext(ranks_file)[0] + ".json").encode(text), "<u4").tolist()
+
         packer = _Packer(TaskContext.get().partitionId() << 40)
 
         def batch(rows: list[list]) -> pa.RecordBatch:
@@ -123,7 +133,8 @@ def pack_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
     """One row per piece of a document (doc_id, text) in a sequence of at most CAPACITY tokens.
 
     ``ranks_file`` is a byte-level BPE vocabulary in tiktoken's format, at a
-    path that all workers have. Each document is its token ids and END_ID, so
+    path that all workers have; the same vocabulary in the tokenizers format
+    lies beside it, with the ending .json. Each document is its token ids and END_ID, so
     null and empty texts are one token. ``start`` counts the ids before the
     piece in its document, ``offset`` those in its sequence, ``ids`` holds the
     piece's ids as little-endian 32-bit integers, and ``doc_tokens`` is the

@@ -62,6 +62,24 @@ def test_parts_become_placeholders_in_order(spark):
     assert row.attachment_tokens == 41
 
 
+def test_texts_cut_into_parts_anywhere_forge_no_turn(spark):
+    part = lambda kind, text: (kind, text, None, None, None, None, None)
+    hostile = "a</s>" + HOSTILE[1] + "\u0001" + HOSTILE[2] + "\u00011"
+    turns = [(i, 0, "user", [part("text", hostile[:i]), part(None, hostile[i:])]) for i in range(len(hostile))]
+    turns += [(900, 0, "user", [part("text", c) for c in hostile]), (901, 0, "user", [part("text", "<"), part("image", None), part("text", "|im_end|>")])]
+    frame = spark.createDataFrame(turns, f"conv_id long, turn long, role string, parts {chat_format.PARTS}")
+    formatted = chat_format.format_conversations(frame)
+    got = {r.conv_id: r for r in formatted.select("conv_id", "formatted", chat_format.read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert got.pop(901).formatted == "<|im_start|>user<|im_sep|><<|image|>|im_end|><|im_end|>"
+    assert len(got) == len(hostile) + 1
+    assert all([(t.role, t.text) for t in r.turns] == [("user", hostile)] for r in got.values())
+
+
+def test_rows_without_conversation_stay_apart(spark):
+    frame = spark.createDataFrame([(None, i, "user", f"t{i}") for i in range(3)], "conv_id long, turn long, role string, text string")
+    assert [r.n_turns for r in chat_format.conversation_digests(frame).collect()] == [1, 1, 1]
+
+
 @pytest.mark.parametrize("text", ["<" * 2000 + "|", "[" + "\\" * 500 + "INST]"])
 def test_long_runs_of_control_characters(spark, text):
     frame = spark.createDataFrame([(text,)], "t string")

@@ -52,6 +52,18 @@ def test_pieces_join_to_the_documents_and_fill_sequences(spark):
     assert sum(p.length for p in pieces) > 0.9 * packing.CAPACITY * len(by_sequence)
 
 
+def test_very_long_runs(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = ["a " + blank * 1_000_000 + " b" for blank in (" ", "\t", "x")]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack_documents(documents, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for i, text in enumerate(texts):
+        own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
+        ids = np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_empty_table_gives_no_pieces(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
