@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -82,35 +84,33 @@ def _random_entropy(length: int, alphabet: int) -> float:
 
 def _looks_generated(text: str) -> bool:
     """Whether characters are as mixed as random ones of the same kinds and number."""
-    text = text[:128]
     alphabet = sum(size for kind, size in _ALPHABETS if re.search(kind, text))
-    return not _WORDS.fullmatch(text) and _entropy(text) >= MIN_RANDOM * _random_entropy(len(text), alphabet)
+    # Longer random texts are mixed a little better still, which needn't be asked of them.
+    expected = _random_entropy(min(len(text), 128), alphabet)
+    return not _WORDS.fullmatch(text) and _entropy(text) >= MIN_RANDOM * expected
 
 
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
     """Start and end of each literal in ``text`` that a sensitive name gets, directly or through other names."""
     literals: dict[tuple[int, int], float] = {}
     constants: dict[str, tuple[int, int]] = {}
-    aliases: list[tuple[str, str]] = []
+    aliases: dict[str, list[str]] = {}
     for pair in _PAIR.finditer(text):
         name, group = pair[1], pair.lastindex
         if group == 4 and re.fullmatch(r"[A-Za-z_$][\w.$]*", pair[4]) and not re.search(r"\d", pair[4]):
-            aliases.append((name, pair[4]))
+            aliases.setdefault(pair[4], []).append(name)
         else:
             constants[name] = pair.span(group)
             literals[pair.span(group)] = max(literals.get(pair.span(group), 0.0), _sensitivity(name))
-    # An alias can stand before its constant, and can have aliases itself; each round resolves at least one.
-    while aliases:
-        unresolved = []
-        for name, other in aliases:
-            if other in constants:
-                constants.setdefault(name, constants[other])
-                literals[constants[other]] = max(literals[constants[other]], _sensitivity(name))
-            else:
-                unresolved.append((name, other))
-        if len(unresolved) == len(aliases):
-            break
-        aliases = unresolved
+    # An alias can stand before its constant, and can have aliases itself.
+    resolved = list(constants)
+    while resolved:
+        other = resolved.pop()
+        for name in aliases.pop(other, ()):
+            literals[constants[other]] = max(literals[constants[other]], _sensitivity(name))
+            if name not in constants:
+                constants[name] = constants[other]
+                resolved.append(name)
     return [
         (start, end)
         for (start, end), weight in literals.items()
@@ -130,8 +130,9 @@ def find_spans(text: str) -> list[dict]:
     found += [("access", m.start(), m.end(), m.start()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", m.start(), m.end(), m.start()) for m in HEX_RUN.finditer(text)]
     covered = sorted((value, end) for _, _, end, value in found)
+    furthest = list(accumulate((end for _, end in covered), max, initial=-1))
     for start, end in sensitive_literals(text):
-        if not any(a <= start and end <= b for a, b in covered):
+        if furthest[bisect_right(covered, (start, len(text)))] < end:
             found.append(("literal", start, end, start))
     found.sort(key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
     return [dict(zip(("kind", "start", "end", "value_start"), span)) for span in found]
