@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from picsift.plans import coco_jobs, collections, crawl_jobs, download_jobs, fetch_jobs, ingest, live_jobs, manifest_jobs, search_jobs
+from picsift.plans import coco_jobs, collections, crawl_jobs, download_jobs, fetch_jobs, full_collection, ingest, live_jobs, manifest_jobs, search_jobs
 from picsift.streaming import jobs as streaming_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [collections, ingest, fetch_jobs, manifest_jobs, coco_jobs, search_jobs, live_jobs, crawl_jobs, download_jobs, streaming_jobs]
+_MODULES = [collections, ingest, fetch_jobs, manifest_jobs, coco_jobs, search_jobs, live_jobs, crawl_jobs, download_jobs, full_collection, streaming_jobs]
 
 
 def jobs() -> dict[str, Job]:
