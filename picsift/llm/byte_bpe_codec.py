@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from picsift.llm.staging import table
-from picsift.llm.text_arrays import join_ranges
+from picsift.llm.text_arrays import forget_some, join_ranges
 
 #: How texts are split before their bytes are merged.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -191,8 +191,7 @@ class Vocabulary:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self.words) >= MAX_KNOWN:
-            self.words.clear()
+        forget_some(self.words, MAX_KNOWN)
         words: Iterable[str]
         words = SPLIT.findall(text) if len(text) <= LONG_TEXT else (match[0] for match in SPLIT.finditer(text))
         try:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from picsift.llm.staging import table
-from picsift.llm.text_arrays import byte_values, join_ranges, mix, range_sums, shifted, text_bytes
+from picsift.llm.text_arrays import byte_values, forget_some, join_ranges, mix, range_sums, shifted, text_bytes
 
 #: Stands for a space in pieces.
 SPACE_MARK = "▁"
@@ -292,8 +292,7 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array, segment=segment_words)
     ends = np.append(starts[1:], len(data))[: len(starts)]
     words, first, which = np.unique(range_sums(byte_values(data), starts, ends), return_index=True, return_inverse=True)
 
-    if len(_known) > MAX_KNOWN:
-        _known.clear()
+    forget_some(_known, MAX_KNOWN)
     keys = words.tolist()
     new = np.array([i for i, key in enumerate(keys) if key not in _known], np.int64)
     for group, ids in segment(vocabulary, data, starts[first[new]], ends[first[new]]):

@@ -80,6 +80,13 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix(range_sums(values, starts, ends))
 
 
+def forget_some(known: dict, most: int) -> None:
+    """Drop the latest quarter of what a worker remembers once it is ``most``; frequent words are met early and stay."""
+    if len(known) >= most:
+        for key in list(known)[most * 3 // 4 :]:
+            del known[key]
+
+
 def join_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """values[start:start + length] of all ranges in a row."""
     before = np.cumsum(lengths) - lengths
