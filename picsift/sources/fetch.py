@@ -21,12 +21,13 @@ from __future__ import annotations
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from picsift.functions.urls import url_host
 
@@ -98,6 +99,7 @@ class UrllibTransport:
 
 
 def _fetch_batches(transport: Callable[[str, float], Response], timeout_s: float, delay_s: float, emit_bytes: int = EMIT_BYTES):
+    """Answers for batches of ``source_url`` and ``host``; any further columns are passed on with their rows."""
     out_schema = pa.schema(
         [
             ("source_url", pa.string()), ("host", pa.string()), ("status", pa.int32()), ("error", pa.string()),
@@ -106,16 +108,16 @@ def _fetch_batches(transport: Callable[[str, float], Response], timeout_s: float
         ]
     )
 
-    def emit(cols: dict[str, list]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(cols[n], out_schema.field(n).type) for n in out_schema.names], schema=out_schema
-        )
+    def emit(cols: dict[str, list], rows: pa.RecordBatch) -> pa.RecordBatch:
+        carried = [name for name in rows.schema.names if name not in cols]
+        arrays = [pa.array(cols[n], out_schema.field(n).type) for n in out_schema.names]
+        return pa.RecordBatch.from_arrays(arrays + [rows[name] for name in carried], out_schema.names + carried)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_request: dict[str, float] = {}
         for batch in batches:
             cols: dict[str, list] = {name: [] for name in out_schema.names}
-            held = 0
+            held = sent = 0
             for url, host in zip(batch.column("source_url").to_pylist(), batch.column("host").to_pylist()):
                 wait = last_request.get(host, 0.0) + delay_s - time.monotonic()
                 if wait > 0:
@@ -137,9 +139,10 @@ def _fetch_batches(transport: Callable[[str, float], Response], timeout_s: float
                 cols["elapsed_ms"].append(int((time.monotonic() - tick) * 1000))
                 held += len(reply.content or b"")
                 if held >= emit_bytes:
-                    yield emit(cols)
-                    cols, held = {name: [] for name in out_schema.names}, 0
-            yield emit(cols)
+                    n = len(cols["source_url"])
+                    yield emit(cols, batch.slice(sent, n))
+                    cols, held, sent = {name: [] for name in out_schema.names}, 0, sent + n
+            yield emit(cols, batch.slice(sent))
 
     return run
 
@@ -152,15 +155,26 @@ def fetch_urls(
     connections_per_host: int = 1,
     num_partitions: int | None = None,
     url_col: str = "source_url",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One response row per distinct URL: status, error, content, n_bytes, fetched_at, elapsed_ms."""
+    """One response row per distinct URL: status, error, content, n_bytes, fetched_at, elapsed_ms.
+
+    With ``carry``, ``wanted_by`` lists the distinct values that the URL's
+    rows have in these columns, so that no join has to move the bodies later.
+    """
     transport = transport or UrllibTransport()
-    urls = candidates.select(F.col(url_col).alias("source_url")).where(F.col("source_url").isNotNull()).distinct()
+    urls = candidates.withColumn("source_url", F.col(url_col)).where(F.col("source_url").isNotNull())
+    schema = T.StructType.fromDDL(FETCH_SCHEMA)
+    if carry:
+        urls = urls.groupBy("source_url").agg(F.collect_set(F.struct(*carry)).alias("wanted_by"))
+        schema = schema.add(urls.schema["wanted_by"])
+    else:
+        urls = urls.select("source_url").distinct()
     urls = urls.withColumn("host", F.coalesce(url_host("source_url"), F.lit("")))
     salt = F.pmod(F.xxhash64("source_url"), F.lit(connections_per_host))
     keys = [F.col("host"), salt]
     spread = urls.repartition(num_partitions, *keys) if num_partitions else urls.repartition(*keys)
-    return spread.mapInArrow(_fetch_batches(transport, timeout_s, delay_s), FETCH_SCHEMA)
+    return spread.mapInArrow(_fetch_batches(transport, timeout_s, delay_s), schema)
 
 
 def fetch_to_table(candidates: DataFrame, path: str, **options) -> DataFrame:
