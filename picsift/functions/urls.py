@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Up to so many keywords are looked for one by one, which is fastest for a few.
+FEW_KEYWORDS = 100
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -45,12 +51,31 @@ def first_non_empty(*cols: Column | str) -> Column:
     return F.coalesce(*[F.nullif(_col(c), F.lit("")) for c in cols])
 
 
+def keyword_pattern(keywords: Iterable[str]) -> str:
+    """A regular expression that finds any of the keywords.
+
+    Keywords that begin alike share their beginning, so that each place in a
+    text is tried for all of them at once.
+    """
+    branches = []
+    for _, group in groupby(sorted(set(keywords)), key=lambda word: word[:1]):
+        words = list(group)
+        start = commonprefix(words)
+        # Where a keyword ends, longer ones needn't be looked for.
+        rest = "" if start in words else keyword_pattern(word[len(start) :] for word in words)
+        branches.append(re.escape(start) + rest)
+    return f"(?:{'|'.join(branches)})"
+
+
 def contains_any(text: Column | str, keywords: Sequence[str]) -> Column:
     """True when ``text`` contains any keyword as a substring (false for none or null text)."""
     t = _col(text)
     if not keywords:
         return F.lit(False)
-    test = reduce(lambda a, b: a | b, [t.contains(k) for k in keywords])
+    if len(keywords) > FEW_KEYWORDS:
+        test = t.rlike(keyword_pattern(keywords))
+    else:
+        test = reduce(lambda a, b: a | b, [t.contains(k) for k in keywords])
     return F.coalesce(test, F.lit(False))
 
 

@@ -63,7 +63,7 @@ def first_success_stream(
     result = base + "/result"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch.where(~F.col("rejected")).drop("rejected"), result, batch_id)
+        write_changes(batch.where(~F.col("rejected")).drop("rejected"), result, batch_id, KEYS)
 
     _run(
         best.writeStream.outputMode("update")
@@ -142,7 +142,7 @@ def host_error_windows_stream(
     _run(
         closed.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_changes(batch, result, batch_id))
+        .foreachBatch(lambda batch, batch_id: write_changes(batch, result, batch_id, WINDOW_KEYS))
     )
     schema = "host string, window_start timestamp, n_attempts bigint, n_errors bigint, final boolean"
     out = read_latest(spark, result, WINDOW_KEYS, schema)

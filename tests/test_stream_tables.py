@@ -20,15 +20,31 @@ def test_latest_batch_wins_and_replays_change_nothing(spark, out_dir):
         return sorted(tuple(r) for r in read_latest(spark, base, ["key"], SCHEMA).collect())
 
     assert rows() == []
-    write_changes(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), base, 0)
-    write_changes(spark.createDataFrame([("a", 2), ("c", 2)], SCHEMA), base, 1)
+    write_changes(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), base, 0, ["key"])
+    write_changes(spark.createDataFrame([("a", 2), ("c", 2)], SCHEMA), base, 1, ["key"])
     expected = [("a", 2), ("b", 1), ("c", 2)]
     assert rows() == expected
-    write_changes(spark.createDataFrame([("a", 2), ("c", 2)], SCHEMA), base, 1)
-    write_changes(spark.createDataFrame([], SCHEMA), base, 2)
+    write_changes(spark.createDataFrame([("a", 2), ("c", 2)], SCHEMA), base, 1, ["key"])
+    write_changes(spark.createDataFrame([], SCHEMA), base, 2, ["key"])
     assert rows() == expected
 
 
+def test_merged_batches_are_not_read_again(spark, out_dir):
+    base = out_dir + "/result"
+    expected = {}
+    for batch in range(7):
+        rows = [(f"k{batch % 3}", batch), (f"k{batch}", -batch)][: 1 + (batch > 2)]
+        rows = list(dict(rows).items())
+        expected |= dict(rows)
+        write_changes(spark.createDataFrame(rows, SCHEMA), base, batch, ["key"], merge_every=3)
+        assert dict(map(tuple, read_latest(spark, base, ["key"], SCHEMA).collect())) == expected
+    files = read_latest(spark, base, ["key"], SCHEMA).inputFiles()
+    assert {f.rsplit("/", 3)[1] + "/" + f.rsplit("/", 3)[2] for f in files} == {"result_merged/batch=5", "result/batch=6"}
+    # A merge that was stopped before its end is ignored.
+    os.remove(f"{base}_merged/batch=5/_SUCCESS")
+    assert dict(map(tuple, read_latest(spark, base, ["key"], SCHEMA).collect())) == expected
+
+
 def test_rows_in_a_late_file_still_count(spark, out_dir):
     arriving = os.path.join(out_dir, "log")
     hours = datetime.timedelta(hours=1)
