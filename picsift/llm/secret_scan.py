@@ -1,12 +1,16 @@
 """Find credentials in text: known formats, and literals assigned to sensitive names.
 
-The fixed patterns find secrets by their look. Besides, each text that holds
-an assignment is read as source or configuration: name-literal pairs are
-taken from it in whatever syntax (``name = "x"``, ``"name": "x"``,
-``name: x``, ``name := x``), names that stand for another name's literal are
-followed, and each literal is scored by the most sensitive name that it
-reaches and by how random it looks. A name that often stands for other things
-needs a literal that looks generated.
+The fixed patterns find secrets by their look. Besides, each text is read as
+source or configuration: a lexer finds the names that get a value, in
+whatever syntax, and reads the value behind each of them::
+
+    name = "x"    "name": "x"    name: str = ("x")    name := x    NAME=$OTHER    --name x
+    #define NAME "x"    <name>x</name>    <add key="name" value="x"/>
+
+Assignments are followed in order, so that a name stands for the literal that
+it was given last, and each literal is scored by the most sensitive name that
+it reaches and by how random it looks. A name that often stands for other
+things needs a literal that looks generated.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import math
 import re
 from bisect import bisect_right
 from collections import Counter
-from functools import cache
+from functools import cache, lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -50,20 +54,47 @@ _WORDS = re.compile(r"(?:(?:[A-Za-z]+\d{0,4}|\d+)(?:[\W_]+|\Z))+")
 _ALPHABETS = ((r"[0-9]", 10), (r"[a-f]", 6), (r"[A-F]", 6), (r"[g-z]", 20), (r"[G-Z]", 20), (r"[^0-9A-Za-z]", 2))
 _PLACEHOLDER = re.compile(r"[$%{<]|example|changeme|placeholder|your[_-]|x{4}|\*{3}|(.)\1*\Z", re.IGNORECASE)
 
-_PAIR = re.compile(
-    r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]{0,2}"""
+#: Words with spaces between them, and words that tell a sentence from a passphrase.
+_PHRASE = re.compile(r"[a-z0-9]+(?: [a-z0-9]+){3,23}")
+_SENTENCE = re.compile(r"\b(?:the|an?|is|are|be|to|of|and|or|in|for|with|not|you|your|please|must|enter)\b")
+_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY")
+
+#: Without one of these in a text, none of its names is sensitive.
+_STEMS = re.compile("pass|pwd|secret|credential|key|token|bearer|auth|signature|salt", re.IGNORECASE)
+
+_NAME = r"[A-Za-z_$][\w.$-]*+"
+#: A name and the sign that gives it a value.
+_TARGET = re.compile(
+    rf"""(?<![\w.$-])-{{0,2}}({_NAME})["'\]]{{0,2}}"""
     # The type of a declaration: "name: type = literal", or "name type = literal" in Go.
     r"""(?:(?:[?!]?[ \t]*+:[ \t]*+&?(?:'\w+[ \t]+)?[\w.<>\[\]*?]+(?:[ \t]*\|[ \t]*[\w.\[\]]+)*"""
-    r"""|[ \t]++\*?(?:string|\[\]byte))(?=[ \t]*=[ \t]*["']))?"""
-    r"""[ \t]*+(?:=>|:=|[:=])[ \t]*+"""
-    r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"',;(){}\[\]]++))"""
+    r"""|[ \t]++\*?(?:string|\[\]byte))(?=[ \t]*=[ \t]*[("']))?"""
+    r"""[ \t]*+(?:=>|:=|[:=])"""
 )
+#: Names that get a value without such a sign, or in another attribute.
+_OTHER_TARGET = re.compile(
+    rf"""\#[ \t]*+define[ \t]++({_NAME})[ \t]"""
+    rf"""|(?<!\S)--({_NAME})[ \t]++(?!-)"""
+    rf"""|<({_NAME})>"""
+    r"""|\b(?:key|name|id)[ \t]*+=[ \t]*+["']([\w.$:-]++)["'][ \t\n]++value[ \t]*+="""
+)
+#: What may follow: a string of any kind or a bare value, in parentheses or a constructor or not.
+_VALUE = re.compile(
+    r"""[ \t]*+(?:(?:new[ \t]++)?(?:[A-Z]\w*+)?\(\s*+){0,3}(?:[bfruBFRUL@]{1,2}(?=["']))?"""
+    r"""(?:\"{3}\s*+((?s:.*?))\s*\"{3}|'{3}\s*+((?s:.*?))\s*'{3}"""
+    r"""|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`([^`\n]*+)`"""
+    r"""|(\$\{\w++\}|(?:[^\s"',;(){}\[\]<]|<(?!/))++))"""
+)
+_BARE = 6
+#: A value that is another name: $NAME and ${NAME} also inside quotes.
+_REFERENCE = re.compile(r"\$\{?([A-Za-z_]\w*+)\}?|([A-Za-z_$][\w.$]*+)")
 
 SPANS = T.ArrayType(
     T.StructType().add("kind", "string").add("start", "long").add("end", "long").add("value_start", "long")
 )
 
 
+@lru_cache(100_000)
 def _sensitivity(name: str) -> float:
     flat = re.sub(r"[^a-z]", "", name.lower())
     return max((weight for part, weight in SENSITIVE.items() if part in flat), default=0.0)
@@ -90,36 +121,65 @@ def _looks_generated(text: str) -> bool:
     return not _WORDS.fullmatch(text) and _entropy(text) >= MIN_RANDOM * expected
 
 
+def _is_secret(literal: str, sensitivity: float) -> bool:
+    """Whether a literal is one, given the most sensitive name that stands for it."""
+    if not sensitivity or len(literal) < MIN_LITERAL or _PLACEHOLDER.match(literal):
+        return False
+    if re.search(r"\s", literal):
+        phrase = _PHRASE.fullmatch(literal) and not _SENTENCE.search(literal)
+        return sensitivity == 1 and bool(phrase or _PRIVATE_KEY.match(literal))
+    return sensitivity * _entropy(literal) >= MIN_SCORE or _looks_generated(literal)
+
+
+def assigned_literals(text: str) -> dict[tuple[int, int], float]:
+    """Start and end of each literal that a name gets, and the highest sensitivity of the names that stand for it."""
+    targets = [(m.start(), -m.end(), m[1]) for m in _TARGET.finditer(text)]
+    targets += [(m.start(), -m.end(), m[m.lastindex]) for m in _OTHER_TARGET.finditer(text)]
+    literals: dict[tuple[int, int], float] = {}
+    known: dict[str, tuple[int, int]] = {}
+    waiting: dict[str, list[str]] = {}
+
+    def assign(name: str, literal: tuple[int, int]) -> None:
+        known[name] = literal
+        resolved = [name]
+        while resolved:
+            name = resolved.pop()
+            literals[literal] = max(literals.get(literal, 0.0), _sensitivity(name))
+            # Names that were set to this one before it had a value, as settings files allow.
+            for earlier in waiting.pop(name, ()):
+                literals[literal] = max(literals[literal], _sensitivity(earlier))
+                if earlier not in known:
+                    known[earlier] = literal
+                    resolved.append(earlier)
+
+    read_to = 0
+    for start, end, name in sorted(targets):
+        # Names inside a value that was read are part of it.
+        value = _VALUE.match(text, -end) if start >= read_to else None
+        if not value:
+            continue
+        read_to = value.end()
+        span, bare = value.span(value.lastindex), value.lastindex == _BARE
+        reference = _REFERENCE.fullmatch(text, *span)
+        if reference and (bare or reference[1]):
+            other = reference[1] or reference[2]
+            literal = known.get(other) or known.get(other.rpartition(".")[2])
+            if literal:
+                assign(name, literal)
+                continue
+            waiting.setdefault(other, []).append(name)
+            # A bare word with a digit can be a value itself.
+            if reference[1] or not re.search(r"\d", other):
+                continue
+        assign(name, span)
+    return literals
+
+
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
     """Start and end of each literal in ``text`` that a sensitive name gets, directly or through other names."""
-    literals: dict[tuple[int, int], float] = {}
-    constants: dict[str, tuple[int, int]] = {}
-    aliases: dict[str, list[str]] = {}
-    for pair in _PAIR.finditer(text):
-        name, group = pair[1], pair.lastindex
-        if group == 4 and re.fullmatch(r"[A-Za-z_$][\w.$]*", pair[4]) and not re.search(r"\d", pair[4]):
-            aliases.setdefault(pair[4], []).append(name)
-        else:
-            constants[name] = pair.span(group)
-            literals[pair.span(group)] = max(literals.get(pair.span(group), 0.0), _sensitivity(name))
-    # An alias can stand before its constant, and can have aliases itself.
-    resolved = list(constants)
-    while resolved:
-        other = resolved.pop()
-        for name in aliases.pop(other, ()):
-            literals[constants[other]] = max(literals[constants[other]], _sensitivity(name))
-            if name not in constants:
-                constants[name] = constants[other]
-                resolved.append(name)
-    return [
-        (start, end)
-        for (start, end), weight in literals.items()
-        if weight
-        and end - start >= MIN_LITERAL
-        and not re.search(r"\s", text[start:end])
-        and not _PLACEHOLDER.match(text[start:end])
-        and (weight * _entropy(text[start:end]) >= MIN_SCORE or _looks_generated(text[start:end]))
-    ]
+    if not _STEMS.search(text):
+        return []
+    return [span for span, weight in assigned_literals(text).items() if weight and _is_secret(text[slice(*span)], weight)]
 
 
 def find_spans(text: str) -> list[dict]:
@@ -139,7 +199,7 @@ def find_spans(text: str) -> list[dict]:
 
 
 #: A text without any of these has no secret: said once more for a matcher that reads a whole column fast.
-_WORTH_READING = r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}|[A-Za-z_$][\w.$-]*[\"'\]]{0,2}[ \t]*(=>|:=|[:=])[ \t]*[^\s]"
+_WORTH_READING = r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}|[A-Za-z_$][\w.$-]*[\"'\]]{0,2}[ \t]*(=>|:=|[:=])[ \t]*[^\s]|#[ \t]*define|--[A-Za-z]|</"
 
 
 @F.arrow_udf(SPANS)
