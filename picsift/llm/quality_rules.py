@@ -3,7 +3,9 @@
 Each text is reduced to a few counts in one scan. Rows with the same language
 and source form a cell, and a minimum-covariance-determinant (MCD) estimate
 of each cell's centre and spread is fitted to the tightest half of its rows,
-so that junk doesn't widen what counts as normal while most rows are clean. A row whose Mahalanobis
+so that junk doesn't widen what counts as normal while most rows are clean.
+Each estimate is drawn towards that of the whole language, which decides in
+cells of few rows and hardly matters in large ones. A row whose Mahalanobis
 distance from its cell's centre is too large is rejected.
 
 All of it is DataFrame expressions and partial aggregates. A cell with a
@@ -39,8 +41,8 @@ FEW_ROWS = 30
 #: Squared distance beyond which a row is an outlier: a chance of 4e-8 for normal data.
 MAX_DISTANCE = 40.0
 REFITS = 3
-#: Cells with fewer rows, too few for four features, share one estimate per language.
-MIN_CELL_ROWS = 20
+#: A cell's estimate is drawn towards its language's as if so many more rows had that one's.
+LANGUAGE_ROWS = 5
 
 #: Up to so many repeated windows are looked up in a list; more are found by sorting positions.
 _FEW = 32
@@ -112,21 +114,41 @@ def _distance(estimate: str = "e") -> Column:
 
 
 def _estimates(rows: DataFrame) -> DataFrame:
-    """Mean vector and Cholesky root of the covariance matrix of each cell."""
+    """Mean vector and covariance matrix of each cell, given its core rows."""
     names, floors = list(FEATURES), [floor for _, floor in FEATURES.values()]
-    n = len(names)
-    moments = rows.groupBy("cell").agg(
-        (CORE_FACTOR * (1 + FEW_ROWS / F.count("*"))).alias("factor"),
+    factor = F.lit(CORE_FACTOR) * (1 + FEW_ROWS / F.count("*"))
+    return rows.groupBy("cell").agg(
+        (F.count("*") / CORE_SHARE).alias("n"),
         *(F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)),
-        *(F.covar_pop(names[i], names[j]).alias(f"cov_{i}{j}") for i in range(n) for j in range(i + 1)),
+        *(
+            (factor * F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0.0)).alias(f"cov_{i}{j}")
+            for i in range(len(names))
+            for j in range(i + 1)
+        ),
     )
-    for i in range(n):
+
+
+def _with_roots(estimates: DataFrame) -> DataFrame:
+    """Add the Cholesky roots of the covariance matrices."""
+    for i in range(len(FEATURES)):
         for j in range(i + 1):
-            rest = F.col("factor") * F.col(f"cov_{i}{j}") + (floors[i] ** 2 if i == j else 0.0)
+            rest = F.col(f"cov_{i}{j}")
             for k in range(j):
                 rest = rest - F.col(f"root_{i}{k}") * F.col(f"root_{j}{k}")
-            moments = moments.withColumn(f"root_{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"root_{j}{j}"))
-    return moments.select("cell", *(c for c in moments.columns if c.startswith(("mean_", "root_"))))
+            estimates = estimates.withColumn(f"root_{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"root_{j}{j}"))
+    return estimates
+
+
+def _drawn_to_language(estimates: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each cell's estimate, weighted by its rows, with its language's; ``cells``: cell, language."""
+    own, whole = estimates.alias("own"), estimates.alias("whole")
+    both = cells.join(own, "cell").join(whole, F.expr("language = whole.cell"))
+    values = [name for name in estimates.columns if name.startswith(("mean_", "cov_"))]
+    drawn = [
+        F.expr(f"(own.n * own.{name} + {LANGUAGE_ROWS} * whole.{name}) / (own.n + {LANGUAGE_ROWS})").alias(name)
+        for name in values
+    ]
+    return _with_roots(both.select("own.cell", *drawn))
 
 
 def _robust_estimates(rows: DataFrame) -> DataFrame:
@@ -152,7 +174,7 @@ def _robust_estimates(rows: DataFrame) -> DataFrame:
         near = rows.join(estimates.alias("e"), "cell").select(rows["*"], _distance().alias("distance"))
         limits = near.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
         core = near.join(limits, "cell").where(F.col("distance") <= F.col("limit"))
-        estimates = staged(_estimates(core), "estimates")
+        estimates = _with_roots(staged(_estimates(core), "estimates"))
     return estimates
 
 
@@ -170,18 +192,17 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
     counted = text_statistics(documents.select("doc_id", "text", "lang", "source"))
     counted = staged(counted.select("doc_id", "lang", "source", *counts, F.expr(failed).alias("base_failed")), "counts")
 
-    judged = counted.where("not base_failed")
-    sizes = judged.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    own_cell = F.to_json(F.struct("lang", "source"))
-    large = sizes.where(F.col("n") >= MIN_CELL_ROWS).select(own_cell.alias("own"))
-    rows = (
-        judged.withColumn("own", own_cell)
-        .join(large.withColumn("is_large", F.lit(True)), "own", "left")
-        .withColumn("cell", F.when(F.col("is_large"), F.col("own")).otherwise(F.to_json(F.struct("lang"))))
-        .select("doc_id", *counts, "base_failed", "cell", *(F.expr(e).alias(name) for name, (e, _) in FEATURES.items()))
+    cell, language = (
+        F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in (["lang", "source"], ["lang"])
     )
+    features = [F.expr(e).alias(name) for name, (e, _) in FEATURES.items()]
+    judged = counted.where("not base_failed")
+    rows = judged.select("doc_id", *counts, "base_failed", cell.alias("cell"), language.alias("language"), *features)
     rows = staged(rows, "features")
-    measured = rows.join(_robust_estimates(rows).alias("e"), "cell").select(
+    # Each row counts in its cell and in its language.
+    members = rows.select(F.explode(F.array("cell", "language")).alias("cell"), *FEATURES)
+    estimates = _drawn_to_language(_robust_estimates(members), rows.select("cell", "language").distinct())
+    measured = rows.join(estimates.alias("e"), "cell").select(
         "doc_id", *counts, "base_failed", _distance().alias("distance")
     )
     failures = counted.where("base_failed").select("doc_id", *counts, "base_failed", F.lit(None).cast("double"))

@@ -58,6 +58,16 @@ def test_junk_with_a_third_of_a_cell_is_rejected_at_each_size(spark):
     assert [row for row in got if row.kept != bool(row.doc_id)] == []
 
 
+def test_the_same_junk_goes_from_small_and_large_sources(spark):
+    source = random.Random(9)
+    junk = lambda: re.sub(" ", " ### ", prose(source, source.randint(60, 90)))
+    rows = [(0, junk(), "en", "tiny", "x") for _ in range(5)] + [(0, junk(), "en", "large", "x") for _ in range(5)]
+    rows += [(1, prose(source, source.randint(50, 300)), "en", "large", "x") for _ in range(495)]
+    rows += [(1, prose(source, source.randint(50, 300)), "en", f"s{i % 60}", "x") for i in range(200)]
+    got = quality_rules.quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [row for row in got if row.kept != bool(row.doc_id)] == []
+
+
 def test_repetition_alone_can_reject(spark):
     source = random.Random(8)
     texts = [prose(source, source.randint(50, 300)) for _ in range(200)]
