@@ -134,12 +134,15 @@ def _rare_shingle_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> Dat
         .select("doc_id", "component", "size", F.expr("size - alone - pos").alias("left"), "col.shingle")
     )
     early = staged(early, "early_shingles")
-    x, y = early.alias("x"), early.alias("y")
+    # The smaller set of a pair needs more of its shingles to follow. Pages of one template that
+    # are just too different fail this by themselves, so they never meet.
+    x = early.where(f"{100 + percent} * left >= {2 * percent} * size").alias("x")
+    y = early.alias("y")
     return (
         x.join(y, "shingle")
-        .where("x.doc_id < y.doc_id and x.component != y.component")
+        .where("(x.size, x.doc_id) < (y.size, y.doc_id) and x.component != y.component")
         .where(f"{100 + percent} * least(x.left, y.left) >= {percent} * (x.size + y.size)")
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
     )
 
