@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picsift.llm.staging import staged, table
-from picsift.llm.text_arrays import fold, range_hashes, slices, text_bytes, word_ranges
+from picsift.llm.text_arrays import fold, slices, spelled_hashes, text_bytes, word_ranges
 
 
 def line_keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,7 +36,7 @@ def line_keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray,
     key_starts, key_ends = word_starts[low[written]], word_ends[high[written] - 1]
     points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
     keys, long_enough = np.zeros(len(starts), np.int64), np.zeros(len(starts), bool)
-    keys[written] = range_hashes(fold(data), key_starts, key_ends).view(np.int64)
+    keys[written] = spelled_hashes(fold(data), key_starts, key_ends).view(np.int64)
     long_enough[written] = points[key_ends] - points[key_starts] >= min_chars
     return keys, long_enough, first
 
@@ -91,7 +91,8 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 3, min_chars:
         "line_keys",
     ).select("doc_id", F.explode("keys").alias("key"))
     frequent = lines.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("key")
-    held = staged(lines.join(frequent, "key").distinct(), "frequent_lines")
+    # Dealt out by document too, so that no task has to hold all rows of one line, and the join may split them.
+    held = staged(lines.join(frequent, "key").repartition("key", "doc_id").distinct(), "frequent_lines")
     keepers = (
         held.groupBy("key")
         .agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))

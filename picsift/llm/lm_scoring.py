@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picsift.llm.staging import staged, table
-from picsift.llm.text_arrays import fold, mix, range_hashes, slices, text_bytes, word_ranges
+from picsift.llm.text_arrays import fold, mix, range_hashes, slices, spelled_hashes, text_bytes, word_ranges
 
 #: Words on each side.
 WINDOW = 2
@@ -94,7 +94,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends, first = word_ranges(data, offsets)
     values = fold(data)
     endings = range_hashes(values, np.maximum(starts, ends - 3), ends) % np.uint64(GROUPS)
-    return range_hashes(values, starts, ends).view(np.int64), endings.astype(np.int64), first
+    return spelled_hashes(values, starts, ends).view(np.int64), endings.astype(np.int64), first
 
 
 def _find(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

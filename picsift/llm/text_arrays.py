@@ -80,6 +80,19 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix(range_sums(values, starts, ends))
 
 
+def spelled_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each of these ranges, which are in order and don't overlap.
+
+    Each value is mixed with its place in the range. Polynomial sums modulo a
+    power of two can't tell some long texts of two letters apart.
+    """
+    edges = np.concatenate(([0], starts, [len(values)]))
+    places = np.arange(len(values)) - np.repeat(edges[:-1], np.diff(edges))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(mix(values + places.astype(np.uint64) * np.uint64(_BASE)), out=sums[1:])
+    return mix(sums[ends] - sums[starts])
+
+
 def forget_some(known: dict, most: int) -> None:
     """Drop the latest quarter of what a worker remembers once it is ``most``; frequent words are met early and stay."""
     if len(known) >= most:
@@ -132,7 +145,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word, A-Z read as a-z, and the index of each text's first word."""
     data, offsets = text_bytes(texts)
     starts, ends, first = word_ranges(data, offsets)
-    return range_hashes(fold(data), starts, ends), first
+    return spelled_hashes(fold(data), starts, ends), first
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pyarrow as pa
+
 from picsift.llm import line_dedup
 
 SCHEMA = "doc_id long, text string, n_dropped string"
@@ -40,3 +42,10 @@ def test_lines_of_random_texts(spark):
 
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_lines_of_two_letters_differ():
+    """Made-up lines that polynomial hashes modulo powers of two can't tell apart."""
+    line = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    keys, _, _ = line_dedup.line_keys(pa.array([line, line.translate(str.maketrans("ab", "ba")), line.upper()]), 20)
+    assert keys[0] != keys[1] and keys[0] == keys[2]
