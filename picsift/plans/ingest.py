@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +14,7 @@ from picsift.operators.selection import collected_keys
 from picsift.schemas import FETCH_LOG
 from picsift.plans.sql_fragments import JUDGED_ATTEMPTS
 from picsift.session import output_dir, state_dir
-from picsift.sources.files import path_exists
+from picsift.sources.files import path_exists, write_small_file
 from picsift.sources.tables import read_table
 
 ATTEMPTS_SCHEMA = T.StructType(FETCH_LOG.fields + [T.StructField("fetch_date", T.DateType())])
@@ -85,69 +87,65 @@ WHERE NOT coalesce(regexp_replace(source_url, '^\s+|\s+$', '', 'g') = '', false)
 RESTART_ORDER = ["seq.source_idx", "seq.query_idx", "seq.page", "seq.pos", "attempt_id"]
 
 
+ADDED_SCHEMA = "source string, source_url string, run_id bigint, attempt_id bigint, batch string"
+
+
 def _committed_runs(spark: SparkSession, base: str) -> DataFrame | None:
-    if not path_exists(spark, base + "/commits"):
+    if not path_exists(spark, base + "/committed"):
         return None
-    return spark.read.schema("run_id bigint").parquet(base + "/commits")
+    return spark.read.schema("batch string, run_id bigint").csv(base + "/committed")
+
+
+def _commit_run(spark: SparkSession, base: str, batch: str, run_id: int) -> None:
+    """Make the run's rows of ``batch`` part of the manifest, and the run the last one that is done."""
+    write_small_file(spark, f"{base}/committed/run-{run_id}.csv", f"{batch},{run_id}\n")
 
 
 def collect_runs(
     spark: SparkSession, fetch_log: DataFrame, prior: DataFrame, base: str, max_runs: int | None = None
 ) -> DataFrame:
-    """Add each run's new images to the manifest under ``base``, one run at a time.
+    """Add each run's new images to the manifest under ``base``, one run after the other.
 
     A run adds every (source, source_url) not yet in the manifest (the prior
     manifest plus earlier runs) that has an accepted attempt in the run,
-    using its first accepted attempt.  After a run's rows are written its id
-    is appended to ``base/commits``; a restarted job skips committed runs,
-    and a run that was written but not committed is written again in full
-    (its partition is replaced), so no key is ever added twice.
-    ``max_runs`` bounds the runs processed by this call (to stop early).
-
-    The log of the runs not yet committed is read once per call: the first
-    accepted attempt of every (run, source, url) is written to
-    ``base/by_run`` partitioned by run, and each run then reads only its own
-    partition.  Without such runs nothing is written.
+    using its first accepted attempt.  So a key belongs to the first run that
+    accepted it, and one pass over the log finds the rows of all runs not yet
+    committed, however many there are.  They are written as a new batch below
+    ``base/added``, where nobody sees them yet.
+
+    Then the runs are committed in order, each by one small file in
+    ``base/committed`` that names its batch.  A restarted job goes on after
+    the last committed run; what a stopped job wrote for later runs stays
+    unseen, so no key is ever added twice.  ``max_runs`` bounds the runs
+    processed by this call (to stop early).
     """
-    commits = _committed_runs(spark, base)
-    last = commits.agg(F.max("run_id")).first()[0] if commits is not None else None
+    committed = _committed_runs(spark, base)
+    last = committed.agg(F.max("run_id")).first()[0] if committed is not None else None
     if last is not None:
         fetch_log = fetch_log.where(F.col("run_id") > last)
-        if fetch_log.isEmpty():
-            return read_restart_manifest(spark, base)
-    order = [F.col(c).alias(f"o{i}") for i, c in enumerate(RESTART_ORDER)]
-    keys = ["run_id", "source", "source_url"]
-    per_run = first_accepted_per_key(judged_rows(fetch_log), keys, order, ["attempt_id"])
-    per_run.hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id").parquet(base + "/by_run")
-    index = spark.read.schema("source string, source_url string, attempt_id bigint, run_id bigint").parquet(
-        base + "/by_run"
-    )
-    pending = sorted(r.run_id for r in index.select("run_id").distinct().collect())
-    if max_runs is not None:
-        pending = pending[:max_runs]
-    known_prior = collected_keys(prior)
+    pending = sorted(r.run_id for r in fetch_log.select("run_id").distinct().collect())[:max_runs]
+    if not pending:
+        return read_restart_manifest(spark, base)
+    keys = ["source", "source_url"]
+    order = [F.col(c).alias(f"o{i}") for i, c in enumerate(["run_id", *RESTART_ORDER])]
+    judged = judged_rows(fetch_log.where(F.col("run_id") <= pending[-1]))
+    known = collected_keys(prior).unionByName(read_restart_manifest(spark, base).select(*keys))
+    added = first_accepted_per_key(judged, keys, order, ["run_id", "attempt_id"]).join(known, keys, "left_anti")
+    batch = uuid.uuid4().hex
+    added.write.parquet(f"{base}/added/batch={batch}")
     for run_id in pending:
-        known = known_prior
-        if _committed_runs(spark, base) is not None:
-            earlier = read_restart_manifest(spark, base).where(F.col("run_id") < run_id)
-            known = known.unionByName(earlier.select("source", "source_url"))
-        fresh = index.where(F.col("run_id") == run_id).join(known, ["source", "source_url"], "left_anti")
-        fresh.select("source", "source_url", "attempt_id").write.mode("overwrite").parquet(
-            f"{base}/manifest/run_id={run_id}"
-        )
-        spark.createDataFrame([(run_id,)], "run_id bigint").write.mode("append").parquet(base + "/commits")
+        _commit_run(spark, base, batch, run_id)
     return read_restart_manifest(spark, base)
 
 
 def read_restart_manifest(spark: SparkSession, base: str) -> DataFrame:
     """Rows added by committed runs: source, source_url, run_id, attempt_id."""
-    schema = "source string, source_url string, attempt_id bigint, run_id bigint"
-    commits = _committed_runs(spark, base)
-    if commits is None:
-        return spark.createDataFrame([], schema).select("source", "source_url", "run_id", "attempt_id")
-    rows = spark.read.schema(schema).parquet(base + "/manifest")
-    rows = rows.join(commits.select("run_id").distinct(), "run_id", "left_semi")
-    return rows.select("source", "source_url", "run_id", "attempt_id")
+    columns = ["source", "source_url", "run_id", "attempt_id"]
+    committed = _committed_runs(spark, base)
+    if committed is None:
+        return spark.createDataFrame([], ADDED_SCHEMA).select(*columns)
+    rows = spark.read.schema(ADDED_SCHEMA).parquet(base + "/added")
+    return rows.join(committed, ["batch", "run_id"], "left_semi").select(*columns)
 
 
 def collection_restart(spark: SparkSession, root: str, max_runs: int | None = None) -> DataFrame:
