@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import json
 
 from picsift.operators import labels as lb
 from picsift.operators.attempts import judged_attempts
@@ -60,3 +61,22 @@ def test_manifest_array(spark, tmp_path):
     path.write_text("[]")
     assert read_manifest_array(spark, str(path)).collect() == []
     assert read_manifest_array(spark, str(path)).count() == 0
+
+
+def test_manifest_array_is_read_in_parts(spark, tmp_path):
+    """Titles and an unknown inner object are made up to hold what could be taken for a record's end."""
+    titles = ['}', '{', '"}', '\\', '\\"},\n{"', "} , {" * 9, "", "é}"]
+    rows = [{"filename": str(i), "more": [{"a": {}}, {"b": "}"}], "title": titles[i % 8]} for i in range(400)]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for indent, part in ((2, 1997), (None, 997)):
+            path = tmp_path / f"{indent}-{part}.json"
+            path.write_text(json.dumps(rows, indent=indent, ensure_ascii=False), encoding="utf-8")
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(part))
+            spark.conf.set("spark.sql.files.openCostInBytes", str(part))
+            read = read_manifest_array(spark, str(path))
+            assert read.rdd.getNumPartitions() > 20
+            assert sorted((int(r.filename), r.title) for r in read.collect()) == [(i, titles[i % 8]) for i in range(400)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
