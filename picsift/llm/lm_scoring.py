@@ -131,8 +131,8 @@ class _Network:
         self.weights = weights
         self.seen = {name: np.full(w.shape, 1e-4, np.float32) for name, w in weights.items()}
 
-    def log_probabilities(self, tokens: np.ndarray, places: np.ndarray, learn: bool = False) -> np.ndarray:
-        """Of the tokens at ``places``, each given its neighbours; the weights can take a step towards them."""
+    def log_probabilities(self, tokens: np.ndarray, places: np.ndarray, learn: bool = False) -> np.ndarray | None:
+        """Of the tokens at ``places``, each given its neighbours; or the weights take a step towards them."""
         w, columns = self.weights, np.arange(len(places))
         shifts = [s for s in range(-WINDOW, WINDOW + 1) if s]
         around = [tokens[places + s] for s in shifts]
@@ -143,23 +143,26 @@ class _Network:
         np.tanh(hidden, out=hidden)
         of_class, member = np.divmod(tokens[places], MEMBERS)
         classes = _softmax(w["class"].T @ hidden.T + w["class_bias"][:, None])
-        members = _softmax(w["member"].T @ hidden.T + w["member_bias"].T.take(of_class, axis=1))
-        found = np.log(classes[of_class, columns] * members[member, columns] + 1e-30)
-        if learn:
-            classes[of_class, columns] -= 1
-            members[member, columns] -= 1
-            back = (classes.T @ w["class"].T + members.T @ w["member"].T) * (1 - hidden * hidden)
-            is_class = (np.arange(CLASSES)[:, None] == of_class).astype(np.float32)
-            # One count for each slot of the hidden layer: the same words, weighted by that slot's error.
-            errors = np.ascontiguousarray(back.T, np.float64)
-            context = [np.stack([np.bincount(ids, slot, EDGE + 1) for slot in errors], axis=1) for ids in around]
-            self._step("context", np.stack(context))
-            self._step("context_bias", back.sum(axis=0))
-            self._step("class", (classes @ hidden).T)
-            self._step("class_bias", classes.sum(axis=1))
-            self._step("member", (members @ hidden).T)
-            self._step("member_bias", is_class @ members.T)
-        return found
+        members = w["member"].T @ hidden.T
+        # Whole rows are copied much faster than columns.
+        members += w["member_bias"].take(of_class, axis=0).T
+        members = _softmax(members)
+        if not learn:
+            return np.log(classes[of_class, columns] * members[member, columns] + 1e-30)
+        classes[of_class, columns] -= 1
+        members[member, columns] -= 1
+        back = (classes.T @ w["class"].T + members.T @ w["member"].T) * (1 - hidden * hidden)
+        is_class = (np.arange(CLASSES, dtype=np.int8)[:, None] == of_class.astype(np.int8)).astype(np.float32)
+        # One count for each slot of the hidden layer: the same words, weighted by that slot's error.
+        errors = np.ascontiguousarray(back.T, np.float64)
+        context = [np.stack([np.bincount(ids, slot, EDGE + 1) for slot in errors], axis=1) for ids in around]
+        self._step("context", np.stack(context))
+        self._step("context_bias", back.sum(axis=0))
+        self._step("class", (classes @ hidden).T)
+        self._step("class_bias", classes.sum(axis=1))
+        self._step("member", (members @ hidden).T)
+        self._step("member_bias", is_class @ members.T)
+        return None
 
     def _step(self, name: str, gradient: np.ndarray) -> None:
         """A step that is smaller for weights that moved much already (Adagrad)."""
